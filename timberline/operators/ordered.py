@@ -94,3 +94,35 @@ def with_neighbours(
 def time_bucket(ts: str, seconds: int = 86400) -> Column:
     """Bucket of an event time: whole periods of ``seconds`` since the epoch (NULL first)."""
     return F.floor(F.unix_seconds(F.col(ts)) / F.lit(seconds))
+
+
+def min_over_later(
+    df: DataFrame,
+    keys: list[str],
+    order_col: str,
+    value: str,
+    out: str,
+    bucket: Column,
+) -> DataFrame:
+    """Add ``out`` = min of ``value`` over rows of the same key with a strictly greater ``order_col``.
+
+    ``order_col`` must be numeric (for example epoch microseconds) and ``bucket``
+    non-decreasing in it.  Computed per (key, bucket) with a range frame, plus the
+    minimum of all later buckets from a one-row-per-bucket summary, so a hot key
+    is spread over its buckets instead of landing in one task.
+    """
+    rows = df.withColumn(_B, bucket)
+    part = keys + [_B]
+    rows = rows.repartition(*[F.col(c) for c in part])
+    w = (
+        Window.partitionBy(*part)
+        .orderBy(F.col(order_col).desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    rows = rows.withColumn("_lmin", F.min(value).over(w))
+    summary = rows.groupBy(*part).agg(F.min(value).alias("_bmin"))
+    wb = Window.partitionBy(*keys).orderBy(F.col(_B).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*part, F.min("_bmin").over(wb).alias("_later"))
+    r, s = rows.alias("_r"), summary.alias("_s")
+    joined = r.join(s, _null_safe_on(r, s, part), "inner").select("_r.*", F.col("_s._later"))
+    return joined.withColumn(out, F.least(F.col("_lmin"), F.col("_later"))).drop(_B, "_lmin", "_later")
