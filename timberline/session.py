@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 WAREHOUSE_CONF = "timberline.warehouse.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "timberline") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "timberline", driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the settings every job here assumes: UTC, AQE and no web UI."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
