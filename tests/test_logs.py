@@ -68,3 +68,17 @@ def test_quantiles_within_rank_error(spark, sf_dir):
             hi = sum(x <= v for x in ds)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (s, name)
+
+
+def test_status_reachability(spark, sf_dir):
+    assert_same_rows(L.status_reachability(spark, sf_dir), duck(sf_dir), L.STATUS_REACHABILITY_SQL)
+
+
+def test_reachability_small_graph(spark):
+    from timberline.operators.graph import shortest_reach
+
+    # A cycle 1 -> 2 -> 3 -> 1 plus a tail 3 -> 4 and a NULL edge.
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (4, None)], "src int, dst int")
+    got = {(r[0], r[1]): r[2] for r in shortest_reach(edges).collect()}
+    assert got[(1, 1)] == 3 and got[(1, 4)] == 3 and got[(3, 4)] == 1 and got[(2, 1)] == 2
+    assert (4, 1) not in got and len(got) == 12

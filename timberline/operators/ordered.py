@@ -33,18 +33,36 @@ def with_neighbours(
     prev_prefix: str | None = None,
     position: str | None = None,
     has_next: str | None = None,
+    null_safe_keys: bool = False,
 ) -> DataFrame:
     """Add the next (and/or previous) row's ``carry`` columns within each key.
 
     Rows are ordered by ``order`` (ascending, NULLs first).  ``bucket`` must be
-    non-decreasing in that order; ``None`` puts each key in one bucket.  Adds
-    ``{next_prefix}{c}`` / ``{prev_prefix}{c}`` (NULL at the ends), an optional
-    1-based ``position`` and an optional boolean ``has_next``.
+    non-decreasing in that order.  ``bucket=None`` is for keys with a bounded
+    number of rows (for example one row per snapshot): it uses one plain window
+    per key.  Adds ``{next_prefix}{c}`` / ``{prev_prefix}{c}`` (NULL at the ends),
+    an optional 1-based ``position`` and an optional boolean ``has_next``.
+    ``null_safe_keys`` matches NULL key values to each other in the bucketed path.
     """
-    rows = df.withColumn(_B, bucket if bucket is not None else F.lit(0))
+    order_cols = [F.col(c).asc_nulls_first() for c in order]
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*order_cols)
+        out: dict[str, Column] = {}
+        if next_prefix is not None:
+            out.update({f"{next_prefix}{c}": F.lead(c).over(w) for c in carry})
+        if has_next is not None:
+            out[has_next] = F.lead(F.lit(1)).over(w).isNotNull()
+        if prev_prefix is not None:
+            out.update({f"{prev_prefix}{c}": F.lag(c).over(w) for c in carry})
+        if position is not None:
+            out[position] = F.row_number().over(w).cast("long")
+        return df.withColumns(out)
+
+    rows = df.withColumn(_B, bucket)
     part = keys + [_B]
-    rows = rows.repartition(*[F.col(c) for c in part])
-    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    # The window, the summary and the join back all cluster on (key, bucket): one shuffle
+    # of the rows; only the small summary moves again.
+    w = Window.partitionBy(*part).orderBy(*order_cols)
     fields = order + [c for c in carry if c not in order]
     row_struct = F.struct(*[F.col(c) for c in fields])
 
@@ -67,13 +85,16 @@ def with_neighbours(
         F.lead("_head").over(wb).alias("_bnext"),
         F.lag("_tail").over(wb).alias("_bprev"),
     )
-    s = summary.alias("_s")
-    r = rows.alias("_r")
-    joined = r.join(s, _null_safe_on(r, s, part), "inner").select(
-        "_r.*", *[F.col(f"_s.{c}") for c in ("_offset", "_bnext", "_bprev")]
-    )
-
-    out: dict[str, Column] = {}
+    if null_safe_keys:
+        s = summary.alias("_s")
+        r = rows.alias("_r")
+        joined = r.join(s, _null_safe_on(r, s, part), "inner").select(
+            "_r.*", *[F.col(f"_s.{c}") for c in ("_offset", "_bnext", "_bprev")]
+        )
+    else:
+        joined = rows.join(summary, part, "inner")
+
+    out = {}
     if next_prefix is not None or has_next is not None:
         nxt = F.coalesce(F.col("_lnext"), F.col("_bnext"))
         if next_prefix is not None:
@@ -113,7 +134,6 @@ def min_over_later(
     """
     rows = df.withColumn(_B, bucket)
     part = keys + [_B]
-    rows = rows.repartition(*[F.col(c) for c in part])
     w = (
         Window.partitionBy(*part)
         .orderBy(F.col(order_col).desc())
@@ -123,6 +143,5 @@ def min_over_later(
     summary = rows.groupBy(*part).agg(F.min(value).alias("_bmin"))
     wb = Window.partitionBy(*keys).orderBy(F.col(_B).desc()).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*part, F.min("_bmin").over(wb).alias("_later"))
-    r, s = rows.alias("_r"), summary.alias("_s")
-    joined = r.join(s, _null_safe_on(r, s, part), "inner").select("_r.*", F.col("_s._later"))
+    joined = rows.join(summary, part, "inner")
     return joined.withColumn(out, F.least(F.col("_lmin"), F.col("_later"))).drop(_B, "_lmin", "_later")

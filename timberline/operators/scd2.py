@@ -56,7 +56,11 @@ def versions_from_log(
     ``src_name`` and ``load_dttm``.  A delete's ``deleted_dttm`` is the earliest
     load time among its copies: the load that first brought it.
     """
-    distinct = staged.groupBy(key, "hash").agg(
+    # Copies share key, event time and fingerprint, so they share a (key, bucket) too:
+    # one shuffle on (key, bucket) serves the de-duplication and the ordering.
+    tb = time_bucket("update_dttm", bucket_seconds)
+    rows = staged.withColumn("_tb", tb).repartition(F.col(key), F.col("_tb"))
+    distinct = rows.groupBy(key, "_tb", "hash").agg(
         *[F.first(a).alias(a) for a in attrs],
         F.first("operation_type").alias("operation_type"),
         F.first("update_dttm").alias("update_dttm"),
@@ -68,8 +72,8 @@ def versions_from_log(
         keys=[key],
         order=["update_dttm", "hash"],
         carry=["update_dttm"],
-        bucket=time_bucket("update_dttm", bucket_seconds),
-    )
+        bucket=F.col("_tb"),
+    ).drop("_tb")
     is_delete = F.col("operation_type") == F.lit("D")
     return linked.select(
         F.col(key),

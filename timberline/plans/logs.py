@@ -380,3 +380,28 @@ SELECT coalesce(a_id, b_id) AS order_id,
 FROM full_pairs f JOIN pairs p ON p.i = f.pair
 WHERE b_id IS NULL OR a_id IS NULL
    OR a_status IS DISTINCT FROM b_status OR a_create IS DISTINCT FROM b_create"""
+
+
+def status_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses that can eventually follow each status in the latest dictionary, with fewest steps."""
+    from timberline.operators.graph import shortest_reach
+
+    latest = latest_snapshot(read_table(spark, data_dir, "status_dict_snap"))
+    edges = latest.select(F.col("status_id").alias("src"), F.explode("next_status_list").alias("dst"))
+    out = shortest_reach(edges)
+    return out.select(
+        F.col("src").alias("status_id"), F.col("reachable").alias("reachable_id"), F.col("min_steps").cast("int")
+    )
+
+
+STATUS_REACHABILITY_SQL = """WITH RECURSIVE latest AS (
+    SELECT * FROM status_dict_snap
+    WHERE date_trunc('hour', snapshot_dttm) = (SELECT max(date_trunc('hour', snapshot_dttm)) FROM status_dict_snap)
+), edges AS (
+    SELECT DISTINCT status_id AS a, b FROM (SELECT status_id, unnest(next_status_list) AS b FROM latest) WHERE b IS NOT NULL
+), walk(a, b, steps) AS (
+    SELECT a, b, 1 FROM edges
+    UNION
+    SELECT w.a, e.b, w.steps + 1 FROM walk w JOIN edges e ON e.a = w.b WHERE w.steps < (SELECT count(*) FROM edges) + 1
+)
+SELECT a AS status_id, b AS reachable_id, CAST(min(steps) AS INTEGER) AS min_steps FROM walk GROUP BY a, b"""

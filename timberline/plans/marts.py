@@ -24,7 +24,7 @@ from timberline.plans.histories import (
     AS_OF, ASSIGN_HISTORY_CTE, EMPLOYEE_HISTORY_CTE, STATUS_DICT_HISTORY_CTE, STATUS_HISTORY_CTE,
     assign_history, employee_history, run_folder, status_dict_history, status_history, write_counted,
 )
-from timberline.session import checkpoint_root
+from timberline.session import materialize
 
 CAL_START = dt.date(2024, 1, 1)
 CAL_END = dt.date(2024, 6, 30)
@@ -41,12 +41,17 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
 
 
 def histories(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four histories with column prefixes ``st_``, ``asg_``, ``sd_`` and ``ed_``."""
+    """The four histories with column prefixes ``st_``, ``asg_``, ``sd_`` and ``ed_``.
+
+    Each history is computed once and written to the shared checkpoint folder,
+    as the stored history tables a mart refresh reads; the marts use each of
+    them several times.
+    """
     return {
-        "st": _prefixed(status_history(spark, data_dir), "st_"),
-        "asg": _prefixed(assign_history(spark, data_dir), "asg_"),
-        "sd": _prefixed(status_dict_history(spark, data_dir), "sd_"),
-        "ed": _prefixed(employee_history(spark, data_dir), "ed_"),
+        "st": _prefixed(materialize(status_history(spark, data_dir), "status_history"), "st_"),
+        "asg": _prefixed(materialize(assign_history(spark, data_dir), "assign_history"), "asg_"),
+        "sd": _prefixed(materialize(status_dict_history(spark, data_dir), "status_dict_history"), "sd_"),
+        "ed": _prefixed(materialize(employee_history(spark, data_dir), "employee_history"), "ed_"),
     }
 
 
@@ -186,6 +191,8 @@ def build_order_lifecycle(h: dict[str, DataFrame], at: dt.datetime = AS_OF) -> D
         left_id=["st_order_id", "st_hash", "sd_valid_from_dttm"], how="left",
     )
     rows = rows.join(h["ed"], (F.col("asg_employee_id") == F.col("ed_employee_id")) & _ov("asg_", "ed_"), "left")
+    # Four aggregates read the joined rows: compute them once.
+    rows = materialize(rows, "lifecycle_rows")
     key = ["st_order_id"]
     first = [F.col("st_valid_from_dttm").asc(), F.col("asg_valid_from_dttm").asc_nulls_last(), F.col("st_hash").asc(),
              F.col("asg_employee_id").asc_nulls_last(), F.col("ed_valid_from_dttm").asc_nulls_last()]
@@ -282,8 +289,7 @@ def build_daily_activity_base(h: dict[str, DataFrame], first_day: dt.date = CAL_
         "end_int": hour_group(F.col("valid_to_dttm")),
     })
     # The base feeds seven aggregates; cut its lineage once instead of recomputing it for each.
-    checkpoint_root(base.sparkSession)
-    base = base.checkpoint(eager=True)
+    base = materialize(base, "daily_base")
     flags = base.groupBy("date_id", "order_id").agg(
         F.bool_or(F.col("valid_from_dttm").isNull()).alias("is_ord_from_past"),
         F.bool_or(F.col("valid_to_dttm").isNull()).alias("is_ord_from_feat"),

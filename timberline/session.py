@@ -73,3 +73,16 @@ def warehouse_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (its stage, quarantine and history tables)."""
     return f"{warehouse_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` once under the shared checkpoint folder and return it read back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the rows a single time
+    (an RDD checkpoint of an unpersisted plan computes it twice) and keeps the
+    columnar layout, so later scans prune columns and push filters.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/materialized/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
