@@ -1,12 +1,12 @@
 """Change capture and keyed changes.
 
-* ``capture_changes``: diff two full extracts by key into I / U / D rows (C1).
-* ``last_change``: each key's last logged change time (C2).
+* ``capture_changes``: diff two full extracts by key into I / U / D rows.
+* ``last_change``: each key's last logged change time.
 * ``apply_changes``: replay a change log onto a state table; per key the latest
-  change wins and a delete removes the key (C3).
+  change wins and a delete removes the key.
 * ``invalid_steps``: consecutive status steps that an allowed-successor graph
-  does not permit (C4).
-* ``sample_keys``: exactly n keys drawn by a seeded hash, repeatable (C5).
+  does not permit.
+* ``sample_keys``: exactly n keys drawn by a seeded hash, repeatable.
 
 All are aggregations and joins; none needs the rows of one key in one task.
 """

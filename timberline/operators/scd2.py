@@ -50,7 +50,7 @@ def versions_from_log(
     attrs: list[str],
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """History of a staged log (H2): one version per distinct fingerprint.
+    """History of a staged log: one version per distinct fingerprint.
 
     ``staged`` has ``key``, ``attrs``, ``operation_type``, ``update_dttm``, ``hash``,
     ``src_name`` and ``load_dttm``.  A delete's ``deleted_dttm`` is the earliest
@@ -107,10 +107,10 @@ def merge_log_increment(
     attrs: list[str],
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> tuple[DataFrame, DataFrame]:
-    """One incremental load of a staged log into a history (H1, H3, H4, H7).
+    """One incremental load of a staged log into a history.
 
     Returns (new history, one-row counters).  The increment is the staged rows
-    whose fingerprint is not in the history (H1), so a replayed load changes
+    whose fingerprint is not in the history, so a replayed load changes
     nothing.  Only keys the increment touches are re-versioned; the rest of the
     history passes through untouched.  Counters: ``increment`` distinct new rows,
     ``closed_added`` rewritten versions of touched keys (their ends moved),
@@ -135,7 +135,7 @@ def merge_log_increment(
 
 
 def log_merge_counters(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Merge counters of one load from the history before and after it (H7).
+    """Merge counters of one load from the history before and after it.
 
     ``increment`` = versions whose fingerprint is new; ``closed_added`` = kept
     versions whose end moved (rewritten as closed copies); ``open_removed`` = the
@@ -172,7 +172,7 @@ def history_from_snapshots(
     src_name: str = "src_db",
     grain: str | None = "hour",
 ) -> DataFrame:
-    """History of a series of full snapshots loaded in time order (H5, H6), set-based.
+    """History of a series of full snapshots loaded in time order, set-based.
 
     ``snapshots`` holds every snapshot's rows with a tracked-column ``hash``.  The
     result equals loading the snapshots one at a time with ``merge_snapshot``.
@@ -242,7 +242,7 @@ def merge_snapshot(
     src_name: str = "src_db",
     ts: str = "snapshot_dttm",
 ) -> tuple[DataFrame, DataFrame]:
-    """Load one full snapshot into a history (H5, H6, H7); returns (history, counters).
+    """Load one full snapshot into a history; returns (history, counters).
 
     A snapshot not newer than the latest load already in the history is ignored,
     so a replay is a no-op.  Rows in the snapshot open versions at their own

@@ -56,7 +56,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 def history_stream(
     spark: SparkSession, source: str, table: str, target: str, max_files: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep ``target/history`` current from a change-log stream (P3).
+    """Keep ``target/history`` current from a change-log stream.
 
     Each micro-batch is validated (bad rows to ``target/quarantine/batch=N``),
     stamped with the batch time, merged into the latest history version and
