@@ -118,8 +118,23 @@ def build_actual_order_state(timeline: DataFrame, at: dt.datetime = AS_OF) -> Da
 
 def actual_order_state(spark: SparkSession, data_dir: str, at: dt.datetime = AS_OF) -> DataFrame:
     """Timeline rows valid at ``at`` (deleted orders included)."""
-    tl = build_order_timeline(histories(spark, data_dir))
-    return _replace_mart(spark, build_actual_order_state(tl, at), "actual_order_state")
+    return _replace_mart(spark, build_actual_order_state_at(histories(spark, data_dir), at), "actual_order_state")
+
+
+def build_actual_order_state_at(h: dict[str, DataFrame], at: dt.datetime = AS_OF) -> DataFrame:
+    """The timeline rows valid at ``at``, without building the whole timeline.
+
+    A timeline row's validity lies inside its status version's, so only status
+    versions containing ``at`` can contribute: slice them first (about one per
+    order), then join their overlapping assignments and dictionaries.  The
+    result equals filtering the full timeline.
+    """
+    t = ts_lit(at)
+    st = h["st"].filter((F.col("st_valid_from_dttm") <= t) & (t <= F.col("st_valid_to_dttm")))
+    rows = st.join(h["asg"], (F.col("st_order_id") == F.col("asg_order_id")) & _ov("st_", "asg_"), "left")
+    rows = _dict_join(rows, h["sd"], "st_status_id", "sd_status_id", "st_", "sd_")
+    rows = _dict_join(rows, h["ed"], "asg_employee_id", "ed_employee_id", "st_", "ed_")
+    return build_actual_order_state(_timeline_select(rows), at)
 
 
 def build_actual_order_state_direct(h: dict[str, DataFrame], at: dt.datetime = AS_OF) -> DataFrame:
@@ -265,15 +280,17 @@ def _daily_mode(df: DataFrame, value: str, out: str, latest_to: bool = False, sk
 
 
 def build_daily_activity_base(h: dict[str, DataFrame], first_day: dt.date = CAL_START, last_day: dt.date = CAL_END) -> DataFrame:
-    days = expand_days(h["st"], first_day, last_day, "st_valid_from_dttm", "st_valid_to_dttm", "date_id")
-    days = days.withColumn("_day", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
-    days = days.join(h["sd"], (F.col("st_status_id") == F.col("sd_status_id")) & _ov("st_", "sd_"), "left")
+    # Join at version level first (the joins do not depend on the day), then expand each
+    # joined row into the days its status version covers.
+    st_sd = h["st"].join(h["sd"], (F.col("st_status_id") == F.col("sd_status_id")) & _ov("st_", "sd_"), "left")
     rows = bucketed_overlap_join(
-        days, h["asg"], [("st_order_id", "asg_order_id")],
+        st_sd, h["asg"], [("st_order_id", "asg_order_id")],
         ("st_valid_from_dttm", "st_valid_to_dttm"), ("asg_valid_from_dttm", "asg_valid_to_dttm"),
-        left_id=["st_order_id", "st_hash", "date_id", "sd_valid_from_dttm"], how="left",
+        left_id=["st_order_id", "st_hash", "sd_valid_from_dttm"], how="left",
     )
     rows = rows.join(h["ed"], (F.col("asg_employee_id") == F.col("ed_employee_id")) & _ov("asg_", "ed_"), "left")
+    rows = expand_days(rows, first_day, last_day, "st_valid_from_dttm", "st_valid_to_dttm", "date_id")
+    rows = rows.withColumn("_day", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
     on_day_from = F.when(utc_date("st_valid_from_dttm") == F.col("_day"), F.col("st_valid_from_dttm"))
     on_day_to = F.when(utc_date("st_valid_to_dttm") == F.col("_day"), F.col("st_valid_to_dttm"))
     base = rows.select(
