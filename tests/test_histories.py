@@ -29,3 +29,11 @@ def test_matches_reference_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:6], ids=[c[0].__name__ for c in CASES[:6]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_extract_history_matches_reference_sql(spark, sf_dir):
+    assert_same_rows(H.merge_extract_history(spark, sf_dir), duck(sf_dir), H.MERGE_EXTRACT_HISTORY_SQL)
+
+
+def test_extract_history_on_odd_rows(spark, odd_dir):
+    assert_same_rows(H.merge_extract_history(spark, odd_dir), duck(odd_dir), H.MERGE_EXTRACT_HISTORY_SQL)

@@ -102,6 +102,26 @@ def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of the source order table from its full extracts, with delete-by-absence."""
+    ensure_utc(spark)
+    ex = read_table(spark, data_dir, "order_extract")
+    snaps = staging.stage_snapshot(ex, "order_extract", load_col="extract_dttm")
+    hist = scd2.history_from_snapshots(snaps, "order_id", ["status_id", "create_dttm"], ts="extract_dttm")
+    return hist.select(
+        "order_id", "status_id", "create_dttm", "valid_from_dttm", "valid_to_dttm",
+        "deleted_flg", "deleted_dttm", "src_name", "hash",
+    )
+
+
+def merge_extract_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of the source order table built from its consecutive full extracts."""
+    hist = extract_history(spark, data_dir)
+    folder = run_folder(spark, "history_order_extract")
+    path = versioned.write_version(hist, f"{folder}/history")
+    return spark.read.schema(hist.schema).parquet(path)
+
+
 def latest_snapshot(df: DataFrame, ts: str = "snapshot_dttm", grain: str | None = "hour") -> DataFrame:
     """Rows of the latest snapshot (rows of one snapshot share ``ts`` truncated to ``grain``)."""
     snap = F.date_trunc(grain, F.col(ts)) if grain else F.col(ts)
@@ -352,3 +372,14 @@ SELECT 'employee', employee_id, employee_name,
                         coalesce(cast(sex_flg AS VARCHAR), '^*$^&'))),
        'src_db', snapshot_dttm
 FROM e"""
+
+EXTRACT_HISTORY_CTE = _SNAPSHOT_HISTORY_CTE.format(
+    name="extract_history",
+    table="(SELECT order_id, status_id, create_dttm, extract_dttm AS snapshot_dttm FROM order_extract)",
+    key="order_id", values="status_id, create_dttm",
+    null_values="CAST(NULL AS INTEGER), CAST(NULL AS TIMESTAMPTZ)",
+    hash="sha256(concat_ws(chr(31), coalesce(cast(t.order_id AS VARCHAR), '^*$^&'), "
+         "coalesce(cast(t.status_id AS VARCHAR), '^*$^&'), "
+         "coalesce(strftime(t.create_dttm AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), '^*$^&')))",
+)
+MERGE_EXTRACT_HISTORY_SQL = f"WITH {EXTRACT_HISTORY_CTE}\nSELECT * FROM extract_history"

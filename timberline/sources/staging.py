@@ -73,8 +73,9 @@ def stage_log(
 DICT_TRACKED = {
     "status_dict_snap": ["status_id", "status_name"],
     "employee_snap": ["employee_id", "employee_name", "sex_flg"],
+    "order_extract": ["order_id", "status_id", "create_dttm"],
 }
-DICT_KEY = {"status_dict_snap": "status_id", "employee_snap": "employee_id"}
+DICT_KEY = {"status_dict_snap": "status_id", "employee_snap": "employee_id", "order_extract": "order_id"}
 
 
 def stage_snapshot(snapshot: DataFrame, table: str, src_name: str = "src_db", load_col: str = "snapshot_dttm") -> DataFrame:
