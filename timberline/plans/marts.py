@@ -164,7 +164,14 @@ def _rounded_mean(total: Column, n: Column) -> Column:
 
 def build_employee_stats(h: dict[str, DataFrame], at: dt.datetime = AS_OF) -> DataFrame:
     ed = h["ed"].filter(F.col("ed_valid_to_dttm") >= ts_lit(at))
-    ed_asg = ed.join(h["asg"], (F.col("ed_employee_id") == F.col("asg_employee_id")) & _ov("ed_", "asg_"), "left")
+    # ed LEFT JOIN asg, written as asg INNER JOIN ed plus the unmatched ed rows: a few staff
+    # hold a third of the assignments, and only the streamed side of a join can be split.
+    matched = h["asg"].join(ed, (F.col("asg_employee_id") == F.col("ed_employee_id")) & _ov("ed_", "asg_"), "inner")
+    ed_key = ["ed_employee_id", "ed_valid_from_dttm"]
+    alone = ed.join(matched.select(*ed_key).distinct(), ed_key, "left_anti")
+    for f in h["asg"].schema.fields:
+        alone = alone.withColumn(f.name, F.lit(None).cast(f.dataType))
+    ed_asg = matched.unionByName(alone.select(*matched.columns))
     rows = bucketed_overlap_join(
         ed_asg, h["st"], [("asg_order_id", "st_order_id")],
         ("asg_valid_from_dttm", "asg_valid_to_dttm"), ("st_valid_from_dttm", "st_valid_to_dttm"),
@@ -209,19 +216,32 @@ def build_order_lifecycle(h: dict[str, DataFrame], at: dt.datetime = AS_OF) -> D
     # Four aggregates read the joined rows: compute them once.
     rows = materialize(rows, "lifecycle_rows")
     key = ["st_order_id"]
-    first = [F.col("st_valid_from_dttm").asc(), F.col("asg_valid_from_dttm").asc_nulls_last(), F.col("st_hash").asc(),
-             F.col("asg_employee_id").asc_nulls_last(), F.col("ed_valid_from_dttm").asc_nulls_last()]
-    last = [F.col("st_valid_from_dttm").desc(), F.col("asg_valid_from_dttm").desc_nulls_last(), F.col("st_hash").desc(),
-            F.col("asg_employee_id").desc_nulls_last(), F.col("ed_valid_from_dttm").desc_nulls_last()]
-    firsts = _top_by(rows, key, F.struct(F.col("sd_status_name").alias("s"), F.col("ed_employee_name").alias("e")), first, "_f")
-    lasts = _top_by(rows, key, F.struct(F.col("sd_status_name").alias("s"), F.col("ed_employee_name").alias("e")), last, "_l")
+    # First and last rows per order as min / max of an ordering struct: an aggregate that
+    # combines on each task, so an order with a large share of the rows is not one task.
+    # Flags put NULLs last (ascending) or first-to-lose (descending).
+    named = [F.col("sd_status_name").alias("s"), F.col("ed_employee_name").alias("e")]
+    first = F.min(F.struct(
+        F.col("st_valid_from_dttm"), F.col("asg_valid_from_dttm").isNull(), F.col("asg_valid_from_dttm"), F.col("st_hash"),
+        F.col("asg_employee_id").isNull(), F.col("asg_employee_id"), F.col("ed_valid_from_dttm").isNull(),
+        F.col("ed_valid_from_dttm"), *named,
+    ))
+    last = F.max(F.struct(
+        F.col("st_valid_from_dttm"), F.col("asg_valid_from_dttm").isNotNull(), F.col("asg_valid_from_dttm"), F.col("st_hash"),
+        F.col("asg_employee_id").isNotNull(), F.col("asg_employee_id"), F.col("ed_valid_from_dttm").isNotNull(),
+        F.col("ed_valid_from_dttm"), *named,
+    ))
     per_emp = rows.filter(F.col("asg_employee_id").isNotNull()).groupBy("st_order_id", "asg_employee_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("st_valid_from_dttm").alias("_t"), F.max("ed_employee_name").alias("_name")
     )
-    active = _top_by(per_emp, key, F.col("_name"), [F.col("_n").desc(), F.col("_t").asc(), F.col("asg_employee_id").asc()], "most_active_emp")
+    # Most rows, then the earliest start, then the smaller employee id.
+    active = per_emp.groupBy(*key).agg(F.max(F.struct(
+        F.col("_n"), (-F.unix_micros("_t")).alias("_nt"), (-F.col("asg_employee_id")).alias("_ne"), F.col("_name")
+    )).alias("_a")).select(*key, F.col("_a._name").alias("most_active_emp"))
     closed = F.col("st_valid_to_dttm") < open_end()
     male = F.round(F.try_divide(F.sum(F.col("ed_sex_flg").cast("double")), F.count("ed_sex_flg")), 2)
     agg = rows.groupBy(*key).agg(
+        first.alias("_f"),
+        last.alias("_l"),
         F.bool_or("st_deleted_flg").alias("deleted_flg"),
         F.max("st_deleted_dttm").alias("deleted_dttm"),
         F.min("st_valid_from_dttm").alias("start_dttm"),
@@ -232,7 +252,7 @@ def build_order_lifecycle(h: dict[str, DataFrame], at: dt.datetime = AS_OF) -> D
         F.max("ed_age_num").alias("max_age_num"),
         F.round(F.avg("ed_age_num"), 2).alias("avg_age_num"),
     )
-    out = agg.join(firsts, key).join(lasts, key).join(active, key, "left")
+    out = agg.join(active, key, "left")
     return out.select(
         F.col("st_order_id").alias("order_id"),
         F.col("_f.s").alias("first_status"), F.col("_l.s").alias("last_status"),
