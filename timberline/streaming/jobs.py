@@ -123,9 +123,13 @@ def csv_staging_stream(
         batch_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         staged, quarantine = csv_exchange.parse_export_lines(batch, "src_csv", ts_lit(batch_time))
         if versioned.exists(s, f"{target}/stage"):
-            done = s.read.parquet(f"{target}/stage").select("file_name", "line_no")
+            # Only the files in this batch can repeat lines: their names are few (one
+            # micro-batch's files), and the stage is partitioned by file, so this reads
+            # just those partitions.
+            files = [r[0] for r in batch.select("file_name").distinct().collect()]
+            done = s.read.parquet(f"{target}/stage").filter(F.col("file_name").isin(files)).select("file_name", "line_no")
             staged = staged.join(done, ["file_name", "line_no"], "left_anti")
-        staged.write.mode("overwrite").parquet(f"{target}/stage/batch={batch_id}")
+        staged.write.mode("overwrite").partitionBy("file_name").parquet(f"{target}/stage/batch={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
 
     return _run(source_stream(spark, source, "status_export_lines", max_files), handle, f"{target}/checkpoint", available_now)
@@ -189,7 +193,9 @@ def late_arrivals_stream(
         valid = batch.filter(staging.is_valid()).select(*LOG_ROW).distinct()
         valid = valid.withColumns({"_rh": row_hash(valid, LOG_ROW), "_ob": F.pmod(F.xxhash64("order_id"), F.lit(64))})
         if versioned.exists(s, f"{target}/seen"):
-            seen = s.read.parquet(f"{target}/seen").select(*LOG_ROW, "_rh", "_ob")
+            # At most 64 order buckets: read only the seen partitions of buckets in this batch.
+            buckets = [r[0] for r in valid.select("_ob").distinct().collect()]
+            seen = s.read.parquet(f"{target}/seen").filter(F.col("_ob").isin(buckets)).select(*LOG_ROW, "_rh", "_ob")
             orders = valid.select("_ob", "order_id").distinct()
             seen = seen.join(orders, ["_ob", "order_id"], "left_semi")
             new = valid.join(seen.select("order_id", "_rh"), ["order_id", "_rh"], "left_anti")
