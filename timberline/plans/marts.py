@@ -327,10 +327,6 @@ def build_daily_activity_base(h: dict[str, DataFrame], first_day: dt.date = CAL_
     })
     # The base feeds seven aggregates; cut its lineage once instead of recomputing it for each.
     base = materialize(base, "daily_base")
-    flags = base.groupBy("date_id", "order_id").agg(
-        F.bool_or(F.col("valid_from_dttm").isNull()).alias("is_ord_from_past"),
-        F.bool_or(F.col("valid_to_dttm").isNull()).alias("is_ord_from_feat"),
-    )
     emp = base.groupBy("date_id", "employee_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("valid_from_dttm").alias("_from"), F.max("employee_name").alias("_name")
     )
@@ -351,7 +347,13 @@ def build_daily_activity_base(h: dict[str, DataFrame], first_day: dt.date = CAL_
     for i, m in enumerate(modes):
         mm = m.select(F.col("date_id").alias(f"_d{i}"), *[c for c in m.columns if c != "date_id"])
         day_modes = day_modes.join(mm, F.col("_d").eqNullSafe(F.col(f"_d{i}")), "left").drop(f"_d{i}")
-    out = base.join(flags, ["date_id", "order_id"], "left")
+    # Carry-over flags over the order's rows of the day (the NULL day included): one
+    # window, so the base is shuffled once instead of aggregated and joined back.
+    day_order = Window.partitionBy("date_id", "order_id")
+    out = base.withColumns({
+        "is_ord_from_past": F.bool_or(F.col("valid_from_dttm").isNull()).over(day_order),
+        "is_ord_from_feat": F.bool_or(F.col("valid_to_dttm").isNull()).over(day_order),
+    })
     return out.join(F.broadcast(day_modes), out["date_id"].eqNullSafe(F.col("_d")), "left").drop("_d")
 
 
