@@ -62,3 +62,22 @@ def test_account_vectors(spark):
         idn.currency_valid("a", F.lit(None).cast("string")),
     ).first()
     assert list(got) == [True, False, True, False, None]
+
+
+def test_sql_functions_equal_column_rules(spark, odd_dir):
+    from timberline.sources.tables import read_table
+
+    idn.register_sql_functions(spark)
+    acc = read_table(spark, odd_dir, "accounts")
+    acc.createOrReplaceTempView("accounts_under_test")
+    via_sql = spark.sql(
+        "SELECT account_id, is_inn(inn) AS a, is_correct_acc_num(account_num, bic, is_corr) AS b, "
+        "is_correct_ba_in_acc_num(account_num, balance_account_cd) AS c, is_correct_cur_in_acc_num(account_num, cur_cd) AS d "
+        "FROM accounts_under_test"
+    )
+    via_cols = acc.select(
+        "account_id", idn.inn_valid("inn").alias("a"), idn.account_key_valid("account_num", "bic", "is_corr").alias("b"),
+        idn.balance_account_valid("account_num", "balance_account_cd").alias("c"),
+        idn.currency_valid("account_num", "cur_cd").alias("d"),
+    )
+    assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, via_cols.collect()))

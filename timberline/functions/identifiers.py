@@ -77,3 +77,53 @@ def currency_valid(account_num: Column | str, cur_cd: Column | str) -> Column:
     acc, code = _col(account_num), _col(cur_cd)
     ok = ascii_digits(acc, 20) & ascii_digits(code, 3) & (F.substring(acc, 6, 3) == code)
     return F.when(acc.isNull() | code.isNull(), F.lit(None).cast("boolean")).otherwise(ok)
+
+
+# ---------------------------------------------------------------- the same rules as SQL functions
+
+
+def _sql_digits(arg: str, n: int) -> str:
+    return f"(length({arg}) = {n} AND NOT {arg} RLIKE '[^0-9]')"
+
+
+def _sql_wsum(expr: str, weights: list[int]) -> str:
+    return " + ".join(f"{w} * (ascii(substring({expr}, {i}, 1)) - 48)" for i, w in enumerate(weights, 1))
+
+
+def _sql_check(arg: str, weights: list[int], pos: int) -> str:
+    return f"pmod(pmod({_sql_wsum(arg, weights)}, 11), 10) = ascii(substring({arg}, {pos}, 1)) - 48"
+
+
+_ACC_KEY = "concat(CASE WHEN is_corr THEN concat('0', substring(bic, 5, 2)) ELSE substring(bic, 7, 3) END, acc_num)"
+
+SQL_FUNCTIONS = {
+    "is_inn": (
+        "inn STRING",
+        f"CASE WHEN inn IS NULL THEN NULL "
+        f"WHEN {_sql_digits('inn', 10)} THEN {_sql_check('inn', INN10_WEIGHTS, 10)} "
+        f"WHEN {_sql_digits('inn', 12)} THEN {_sql_check('inn', INN12_WEIGHTS_11, 11)} AND {_sql_check('inn', INN12_WEIGHTS_12, 12)} "
+        f"ELSE false END",
+    ),
+    "is_correct_acc_num": (
+        "acc_num STRING, bic STRING, is_corr BOOLEAN",
+        f"CASE WHEN acc_num IS NULL OR bic IS NULL OR is_corr IS NULL THEN NULL "
+        f"WHEN {_sql_digits('acc_num', 20)} AND {_sql_digits('bic', 9)} AND startswith(bic, '04') "
+        f"THEN pmod({_sql_wsum(_ACC_KEY, [ACCOUNT_WEIGHTS[i % 3] for i in range(23)])}, 10) = 0 ELSE false END",
+    ),
+    "is_correct_ba_in_acc_num": (
+        "acc_num STRING, bal_acc_num STRING",
+        f"CASE WHEN acc_num IS NULL OR bal_acc_num IS NULL THEN NULL "
+        f"ELSE {_sql_digits('acc_num', 20)} AND {_sql_digits('bal_acc_num', 5)} AND substring(acc_num, 1, 5) = bal_acc_num END",
+    ),
+    "is_correct_cur_in_acc_num": (
+        "acc_num STRING, cur_cd STRING",
+        f"CASE WHEN acc_num IS NULL OR cur_cd IS NULL THEN NULL "
+        f"ELSE {_sql_digits('acc_num', 20)} AND {_sql_digits('cur_cd', 3)} AND substring(acc_num, 6, 3) = cur_cd END",
+    ),
+}
+
+
+def register_sql_functions(spark) -> None:
+    """Register the four rules as temporary SQL functions of the session (SQL-bodied, no Python)."""
+    for name, (args, body) in SQL_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) RETURNS BOOLEAN RETURN {body}")
