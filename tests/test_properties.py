@@ -96,3 +96,25 @@ def test_neighbours_and_later_minimum_match_brute_force(spark, rows):
             assert r["p_id"] == (seq[i - 1][0] if i > 0 else None)
             want = min((e[3] for e in seq if e[2] > d[2]), default=None)
             assert (later[d[0]].replace(tzinfo=UTC) if later[d[0]] else None) == want
+
+
+@SETTINGS
+@given(st.lists(row, min_size=1, max_size=40))
+def test_hot_bucket_split_keeps_history_exact(spark, rows):
+    # Every (order, hour) with more than 2 rows counts as hot here, so the split path runs.
+    data = [
+        (oid, sid, BASE, op, None if u is None else BASE + dt.timedelta(seconds=u // 50), BASE + dt.timedelta(seconds=e))
+        for oid, sid, op, u, e in rows
+    ]
+    log = spark.createDataFrame(
+        data, "order_id long, status_id int, create_dttm timestamp, operation_type string, updated_dttm timestamp, exported_dttm timestamp"
+    )
+    valid, _ = staging.split_log(log)
+    staged = staging.stage_log(valid, "status_id", load_ts=log["exported_dttm"])
+    got = scd2.versions_from_log(staged, "order_id", ["status_id"], bucket_seconds=3600, hot_rows=2).collect()
+    got_set = {
+        (r["order_id"], r["status_id"], r["valid_from_dttm"].replace(tzinfo=UTC), r["valid_to_dttm"].replace(tzinfo=UTC),
+         r["deleted_flg"], None if r["deleted_dttm"] is None else r["deleted_dttm"].replace(tzinfo=UTC), r["hash"])
+        for r in got
+    }
+    assert len(got) == len(got_set) and got_set == _brute(data)

@@ -49,31 +49,50 @@ def versions_from_log(
     key: str,
     attrs: list[str],
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    hot_rows: int | None = 1_000_000,
 ) -> DataFrame:
     """History of a staged log: one version per distinct fingerprint.
 
     ``staged`` has ``key``, ``attrs``, ``operation_type``, ``update_dttm``, ``hash``,
     ``src_name`` and ``load_dttm``.  A delete's ``deleted_dttm`` is the earliest
     load time among its copies: the load that first brought it.
+
+    Versions are ordered per key in time buckets of ``bucket_seconds``.  A
+    (key, bucket) holding more than ``hot_rows`` distinct rows (a key with a burst
+    of changes, many in the same second) is split further, by second and by the
+    first four hex digits of the fingerprint; both follow the (time, fingerprint)
+    order, so neighbours stay exact.
     """
-    # Copies share key, event time and fingerprint, so they share a (key, bucket) too:
-    # one shuffle on (key, bucket) serves the de-duplication and the ordering.
-    tb = time_bucket("update_dttm", bucket_seconds)
-    rows = staged.withColumn("_tb", tb).repartition(F.col(key), F.col("_tb"))
-    distinct = rows.groupBy(key, "_tb", "hash").agg(
+    # De-duplicate on (key, fingerprint): the shuffle spreads a hot key by fingerprint and
+    # combines copies on each task first.
+    distinct = staged.groupBy(key, "hash").agg(
         *[F.first(a).alias(a) for a in attrs],
         F.first("operation_type").alias("operation_type"),
         F.first("update_dttm").alias("update_dttm"),
         F.first("src_name").alias("src_name"),
         F.min("load_dttm").alias("load_dttm"),
-    )
+    ).withColumn("_tb", time_bucket("update_dttm", bucket_seconds))
+    if hot_rows is None:
+        bucket = F.col("_tb")
+    else:
+        hot = (
+            distinct.groupBy(key, "_tb").agg(F.count(F.lit(1)).alias("_cnt"))
+            .filter(F.col("_cnt") > hot_rows).select(key, "_tb", F.lit(True).alias("_hot"))
+        )
+        distinct = distinct.join(hot, [key, "_tb"], "left")
+        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+        bucket = F.struct(
+            F.col("_tb").alias("b"),
+            F.when(is_hot, F.unix_seconds("update_dttm")).otherwise(F.lit(0)).alias("s"),
+            F.when(is_hot, F.substring("hash", 1, 4)).otherwise(F.lit("")).alias("p"),
+        )
     linked = with_neighbours(
         distinct,
         keys=[key],
         order=["update_dttm", "hash"],
         carry=["update_dttm"],
-        bucket=F.col("_tb"),
-    ).drop("_tb")
+        bucket=bucket,
+    ).drop("_tb", "_hot")
     is_delete = F.col("operation_type") == F.lit("D")
     return linked.select(
         F.col(key),
