@@ -145,3 +145,36 @@ def min_over_later(
     summary = summary.select(*part, F.min("_bmin").over(wb).alias("_later"))
     joined = rows.join(summary, part, "inner")
     return joined.withColumn(out, F.least(F.col("_lmin"), F.col("_later"))).drop(_B, "_lmin", "_later")
+
+
+def split_hot_buckets(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    tie: str,
+    bucket_seconds: int = 86400,
+    hot_rows: int | None = 1_000_000,
+) -> tuple[DataFrame, Column]:
+    """Time buckets for rows ordered by (``ts``, ``tie``), with hot buckets split further.
+
+    Returns ``df`` with helper columns ``_tb`` / ``_hot`` and the bucket column to
+    pass to ``with_neighbours``.  A (key, bucket) with more than ``hot_rows`` rows
+    is cut by second and by the first four characters of ``tie`` (a hex
+    fingerprint), which keeps the buckets in (ts, tie) order.  Drop ``_tb`` and
+    ``_hot`` afterwards.
+    """
+    out = df.withColumn("_tb", time_bucket(ts, bucket_seconds))
+    if hot_rows is None:
+        return out.withColumn("_hot", F.lit(False)), F.col("_tb")
+    hot = (
+        out.groupBy(*keys, "_tb").agg(F.count(F.lit(1)).alias("_cnt"))
+        .filter(F.col("_cnt") > hot_rows).select(*keys, "_tb", F.lit(True).alias("_hot"))
+    )
+    out = out.join(hot, [*keys, "_tb"], "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    bucket = F.struct(
+        F.col("_tb").alias("b"),
+        F.when(is_hot, F.unix_seconds(ts)).otherwise(F.lit(0)).alias("s"),
+        F.when(is_hot, F.substring(tie, 1, 4)).otherwise(F.lit("")).alias("p"),
+    )
+    return out, bucket

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timberline.functions.timecols import epoch_start, minus_one_second, open_end, ts_lit
-from timberline.operators.ordered import time_bucket, with_neighbours
+from timberline.operators.ordered import split_hot_buckets, with_neighbours
 
 DEFAULT_BUCKET_SECONDS = 86400
 
@@ -71,21 +71,8 @@ def versions_from_log(
         F.first("update_dttm").alias("update_dttm"),
         F.first("src_name").alias("src_name"),
         F.min("load_dttm").alias("load_dttm"),
-    ).withColumn("_tb", time_bucket("update_dttm", bucket_seconds))
-    if hot_rows is None:
-        bucket = F.col("_tb")
-    else:
-        hot = (
-            distinct.groupBy(key, "_tb").agg(F.count(F.lit(1)).alias("_cnt"))
-            .filter(F.col("_cnt") > hot_rows).select(key, "_tb", F.lit(True).alias("_hot"))
-        )
-        distinct = distinct.join(hot, [key, "_tb"], "left")
-        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-        bucket = F.struct(
-            F.col("_tb").alias("b"),
-            F.when(is_hot, F.unix_seconds("update_dttm")).otherwise(F.lit(0)).alias("s"),
-            F.when(is_hot, F.substring("hash", 1, 4)).otherwise(F.lit("")).alias("p"),
-        )
+    )
+    distinct, bucket = split_hot_buckets(distinct, [key], "update_dttm", "hash", bucket_seconds, hot_rows)
     linked = with_neighbours(
         distinct,
         keys=[key],
