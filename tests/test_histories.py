@@ -37,3 +37,17 @@ def test_extract_history_matches_reference_sql(spark, sf_dir):
 
 def test_extract_history_on_odd_rows(spark, odd_dir):
     assert_same_rows(H.merge_extract_history(spark, odd_dir), duck(odd_dir), H.MERGE_EXTRACT_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("table", ["order_status_cdc", "order_assign_cdc"])
+def test_quarantine_takes_every_invalid_row_with_a_reason(spark, odd_dir, table):
+    from timberline.sources import staging
+    from timberline.sources.tables import read_table
+
+    log = read_table(spark, odd_dir, table)
+    valid, bad = staging.split_log(log)
+    assert valid.count() + bad.count() == log.count()
+    assert bad.filter("reason IS NULL").count() == 0
+    assert valid.filter("updated_dttm IS NULL OR operation_type NOT IN ('I', 'U', 'D')").count() == 0
+    reasons = {r[0].split(":")[0] for r in bad.select("reason").distinct().collect()}
+    assert reasons <= {"updated_dttm is NULL", "operation_type is NULL", "operation_type not I/U/D"}
