@@ -574,3 +574,46 @@ FROM assign_history a JOIN days
   ON days.d BETWEEN CAST(a.valid_from_dttm AT TIME ZONE 'UTC' AS DATE) AND CAST(a.valid_to_dttm AT TIME ZONE 'UTC' AS DATE)
 WHERE NOT a.deleted_flg AND a.employee_id IS NOT NULL
 GROUP BY 1, 2"""
+
+ORDER_LIFECYCLE_SQL = f"""WITH {_ALL}, st_sd AS (
+    SELECT st.*, sd.status_name, sd.valid_to_dttm AS sd_to
+    FROM status_history st
+    LEFT JOIN status_dict_history sd ON sd.status_id = st.status_id AND {_OV.format(a='st', b='sd')}
+), rows AS (
+    SELECT s.order_id, s.valid_from_dttm, s.valid_to_dttm, s.hash, s.deleted_flg, s.deleted_dttm, s.status_name,
+           asg.employee_id, asg.valid_from_dttm AS a_from, ed.employee_name, ed.sex_flg, ed.age_num, ed.valid_from_dttm AS e_from
+    FROM (SELECT * FROM st_sd WHERE sd_to >= {_AT}) s
+    LEFT JOIN assign_history asg ON asg.order_id = s.order_id AND {_OV.format(a='s', b='asg')}
+    LEFT JOIN employee_history ed ON ed.employee_id = asg.employee_id AND {_OV.format(a='asg', b='ed')}
+), ranked AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY order_id ORDER BY valid_from_dttm, a_from NULLS LAST, hash, employee_id NULLS LAST,
+                           e_from NULLS LAST, status_name NULLS FIRST, employee_name NULLS FIRST) AS rf,
+        row_number() OVER (PARTITION BY order_id ORDER BY valid_from_dttm DESC, a_from DESC NULLS LAST, hash DESC,
+                           employee_id DESC NULLS LAST, e_from DESC NULLS LAST, status_name DESC NULLS LAST,
+                           employee_name DESC NULLS LAST) AS rl
+    FROM rows
+), per_emp AS (
+    SELECT order_id, employee_id, count(*) AS n, min(valid_from_dttm) AS t, max(employee_name) AS name
+    FROM rows WHERE employee_id IS NOT NULL GROUP BY order_id, employee_id
+), active AS (
+    SELECT order_id, name AS most_active_emp FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY n DESC, t, employee_id) AS rk FROM per_emp)
+    WHERE rk = 1
+), agg AS (
+    SELECT order_id, bool_or(deleted_flg) AS deleted_flg, max(deleted_dttm) AS deleted_dttm,
+           min(valid_from_dttm) AS start_dttm,
+           max(CASE WHEN valid_to_dttm < TIMESTAMPTZ '2999-12-31 11:00:00+00' THEN valid_to_dttm END) AS end_dttm,
+           count(DISTINCT employee_id) AS employee_num,
+           round(sum(CAST(sex_flg AS DOUBLE)) / nullif(count(sex_flg), 0), 2) AS male_prp_num,
+           min(age_num) AS min_age_num, max(age_num) AS max_age_num, round(avg(age_num), 2) AS avg_age_num
+    FROM rows GROUP BY order_id
+)
+SELECT a.order_id, f.status_name AS first_status, l.status_name AS last_status,
+       f.employee_name AS first_emp, l.employee_name AS last_emp, a.deleted_flg, a.deleted_dttm, a.start_dttm, a.end_dttm,
+       CAST(epoch(a.end_dttm) - epoch(a.start_dttm) AS DECIMAL(14,2)) AS duration, ac.most_active_emp, a.employee_num,
+       a.male_prp_num, 1.0 - a.male_prp_num AS female_prp_num, a.min_age_num, a.max_age_num, a.avg_age_num
+FROM agg a
+JOIN (SELECT * FROM ranked WHERE rf = 1) f ON f.order_id = a.order_id
+JOIN (SELECT * FROM ranked WHERE rl = 1) l ON l.order_id = a.order_id
+LEFT JOIN active ac ON ac.order_id = a.order_id"""
