@@ -617,3 +617,88 @@ FROM agg a
 JOIN (SELECT * FROM ranked WHERE rf = 1) f ON f.order_id = a.order_id
 JOIN (SELECT * FROM ranked WHERE rl = 1) l ON l.order_id = a.order_id
 LEFT JOIN active ac ON ac.order_id = a.order_id"""
+
+_AGE = """CASE WHEN {a} BETWEEN 0 AND 12 THEN 'child' WHEN {a} BETWEEN 13 AND 19 THEN 'teen'
+    WHEN {a} BETWEEN 20 AND 34 THEN 'YA' WHEN {a} BETWEEN 35 AND 49 THEN 'MA' ELSE 'OA' END"""
+_HOUR = """CASE WHEN hour({t} AT TIME ZONE 'UTC') BETWEEN 0 AND 4 THEN 'night'
+    WHEN hour({t} AT TIME ZONE 'UTC') BETWEEN 5 AND 9 THEN 'morning'
+    WHEN hour({t} AT TIME ZONE 'UTC') BETWEEN 10 AND 16 THEN 'afternoon'
+    WHEN hour({t} AT TIME ZONE 'UTC') BETWEEN 17 AND 23 THEN 'evening' END"""
+
+
+def _mode_sql(value: str, out: str, latest_to: bool = False, skip_null: bool = False) -> str:
+    tie = "max_to DESC NULLS LAST" if latest_to else "min_from ASC NULLS LAST"
+    where = f"WHERE {value} IS NOT NULL" if skip_null else ""
+    return f"""{out}_m AS (
+    SELECT date_id, v AS {out} FROM (
+        SELECT date_id, {value} AS v, row_number() OVER (PARTITION BY date_id ORDER BY n DESC, {tie}, {value} ASC NULLS LAST) AS rk
+        FROM (SELECT date_id, {value}, count(*) AS n, min(valid_from_dttm) AS min_from, max(valid_to_dttm) AS max_to
+              FROM base {where} GROUP BY date_id, {value}))
+    WHERE rk = 1
+)"""
+
+
+DAILY_ACTIVITY_BASE_CTE = f"""{_ALL}, days AS ({_DAYS}), st_sd AS (
+    SELECT st.*, sd.status_name FROM status_history st
+    LEFT JOIN status_dict_history sd ON sd.status_id = st.status_id AND {_OV.format(a='st', b='sd')}
+), joined AS (
+    SELECT s.*, asg.employee_id, ed.employee_name, ed.sex_flg, ed.age_num
+    FROM st_sd s
+    LEFT JOIN assign_history asg ON asg.order_id = s.order_id AND {_OV.format(a='s', b='asg')}
+    LEFT JOIN employee_history ed ON ed.employee_id = asg.employee_id AND {_OV.format(a='asg', b='ed')}
+), expanded AS (
+    SELECT j.*, days.d FROM joined j LEFT JOIN days
+      ON days.d BETWEEN greatest(CAST(j.valid_from_dttm AT TIME ZONE 'UTC' AS DATE), DATE '2024-01-01')
+                    AND least(CAST(j.valid_to_dttm AT TIME ZONE 'UTC' AS DATE), DATE '2024-06-30')
+), base AS (
+    SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, order_id, status_id, deleted_flg, status_name,
+           employee_id, employee_name, sex_flg, age_num,
+           CASE WHEN CAST(valid_from_dttm AT TIME ZONE 'UTC' AS DATE) = d THEN valid_from_dttm END AS valid_from_dttm,
+           CASE WHEN CAST(valid_to_dttm AT TIME ZONE 'UTC' AS DATE) = d THEN valid_to_dttm END AS valid_to_dttm,
+           {_AGE.format(a='age_num')} AS age_group
+    FROM expanded
+), base2 AS (
+    SELECT *, {_HOUR.format(t='valid_from_dttm')} AS start_int, {_HOUR.format(t='valid_to_dttm')} AS end_int FROM base
+), emp_m AS (
+    SELECT date_id, name AS most_active_emp FROM (
+        SELECT date_id, name, row_number() OVER (PARTITION BY date_id
+               ORDER BY n DESC, min_from ASC NULLS LAST, employee_id ASC NULLS LAST) AS rk
+        FROM (SELECT date_id, employee_id, count(*) AS n, min(valid_from_dttm) AS min_from, max(employee_name) AS name
+              FROM base GROUP BY date_id, employee_id))
+    WHERE rk = 1
+), {_mode_sql('status_id', 'most_active_sts')}, {_mode_sql('status_name', 'most_freq_sts_nm')},
+{_mode_sql('age_group', 'most_active_age_group')},
+{_mode_sql('start_int', 'most_freq_start_int', skip_null=True).replace('FROM base ', 'FROM base2 ')},
+{_mode_sql('end_int', 'most_freq_end_int', latest_to=True, skip_null=True).replace('FROM base ', 'FROM base2 ')},
+daily_activity_base AS (
+    SELECT b.*,
+           bool_or(b.valid_from_dttm IS NULL) OVER (PARTITION BY b.date_id, b.order_id) AS is_ord_from_past,
+           bool_or(b.valid_to_dttm IS NULL) OVER (PARTITION BY b.date_id, b.order_id) AS is_ord_from_feat,
+           e.most_active_emp, s.most_active_sts, n.most_freq_sts_nm, a.most_active_age_group,
+           fs.most_freq_start_int, fe.most_freq_end_int
+    FROM base2 b
+    LEFT JOIN emp_m e ON e.date_id IS NOT DISTINCT FROM b.date_id
+    LEFT JOIN most_active_sts_m s ON s.date_id IS NOT DISTINCT FROM b.date_id
+    LEFT JOIN most_freq_sts_nm_m n ON n.date_id IS NOT DISTINCT FROM b.date_id
+    LEFT JOIN most_active_age_group_m a ON a.date_id IS NOT DISTINCT FROM b.date_id
+    LEFT JOIN most_freq_start_int_m fs ON fs.date_id IS NOT DISTINCT FROM b.date_id
+    LEFT JOIN most_freq_end_int_m fe ON fe.date_id IS NOT DISTINCT FROM b.date_id
+)"""
+
+DAILY_ACTIVITY_BASE_SQL = f"WITH {DAILY_ACTIVITY_BASE_CTE}\nSELECT * FROM daily_activity_base"
+
+DAILY_ORDER_STATS_SQL = f"""WITH {DAILY_ACTIVITY_BASE_CTE}
+SELECT date_id, count(*) AS order_num, count(DISTINCT order_id) AS uniq_order_num, count(DISTINCT status_id) AS uniq_status_num,
+       min(valid_from_dttm) AS first_order_start_dttm, max(valid_to_dttm) AS last_order_end_dttm,
+       any_value(most_active_sts) AS most_active_sts, any_value(most_freq_sts_nm) AS most_freq_sts_nm,
+       any_value(most_freq_start_int) AS most_freq_start_int, any_value(most_freq_end_int) AS most_freq_end_int
+FROM daily_activity_base GROUP BY date_id"""
+
+DAILY_STAFF_STATS_SQL = f"""WITH {DAILY_ACTIVITY_BASE_CTE}
+SELECT date_id, min(valid_from_dttm) AS first_order_start_dttm, max(valid_to_dttm) AS last_order_end_dttm,
+       count(employee_id) AS employee_num, count(DISTINCT employee_id) AS uniq_employee_num,
+       round(sum(CAST(sex_flg AS DOUBLE)) / nullif(count(employee_id), 0), 2) AS male_prp_num, avg(age_num) AS avg_age_num,
+       any_value(most_active_age_group) AS most_active_age_group, any_value(most_active_emp) AS most_active_emp,
+       any_value(most_freq_start_int) AS most_freq_start_int, any_value(most_freq_end_int) AS most_freq_end_int,
+       1.0 - round(sum(CAST(sex_flg AS DOUBLE)) / nullif(count(employee_id), 0), 2) AS female_prp_num
+FROM daily_activity_base GROUP BY date_id"""
