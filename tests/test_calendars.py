@@ -51,7 +51,8 @@ def test_extend_appends_only_missing_days(spark, sf_dir, tmp_path):
 
 
 def test_quote_fill_small_case(spark):
-    # Two codes quoted on 5, 15 and 17 June 2009; the fill covers the 11 working days of 5-19 June.
+    # Made-up quotes for two codes on 5, 15 and 17 June 2009 (and a weekend one); the fill covers
+    # the 11 working days of 5-19 June.
     quotes = spark.createDataFrame(
         [(1, "EUR", dt.datetime(2009, 6, 5), 1.149), (2, "USD", dt.datetime(2009, 6, 5), 1.625),
          (3, "EUR", dt.datetime(2009, 6, 15), 1.161), (4, "USD", dt.datetime(2009, 6, 15), 1.639),

@@ -51,7 +51,7 @@ def test_any_cut_gives_the_same_history(spark, odd_dir, table):
 
 
 def test_late_event_re_versions_the_order(spark):
-    # One order: I on the 1st, U on the 3rd, then a late U on the 2nd in a second load.
+    # A made-up order: I on the 1st, U on the 3rd, then a late U on the 2nd in a second load.
     def t(day):
         return dt.datetime(2024, 1, day, 10, tzinfo=dt.timezone.utc)
 
