@@ -702,3 +702,17 @@ SELECT date_id, min(valid_from_dttm) AS first_order_start_dttm, max(valid_to_dtt
        any_value(most_freq_start_int) AS most_freq_start_int, any_value(most_freq_end_int) AS most_freq_end_int,
        1.0 - round(sum(CAST(sex_flg AS DOUBLE)) / nullif(count(employee_id), 0), 2) AS female_prp_num
 FROM daily_activity_base GROUP BY date_id"""
+
+REFRESH_MARTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart_name, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, sql in (
+        ("order_timeline", ORDER_TIMELINE_SQL),
+        ("daily_activity_base", DAILY_ACTIVITY_BASE_SQL),
+        ("actual_order_state", ACTUAL_ORDER_STATE_SQL),
+        ("actual_order_state_direct", ACTUAL_ORDER_STATE_DIRECT_SQL),
+        ("employee_stats", EMPLOYEE_STATS_SQL),
+        ("order_lifecycle", ORDER_LIFECYCLE_SQL),
+        ("daily_order_stats", DAILY_ORDER_STATS_SQL),
+        ("daily_staff_stats", DAILY_STAFF_STATS_SQL),
+    )
+)
