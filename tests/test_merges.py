@@ -98,3 +98,21 @@ def test_capture_then_apply_round_trip(spark, odd_dir):
     changes = cdc.capture_changes(before, after, ["order_id"], ["status_id", "create_dttm"]).withColumn("_t", F.lit(1))
     applied = cdc.apply_changes(before, changes, "order_id", ["status_id", "create_dttm"], ["_t"])
     assert spark_rows(applied) == spark_rows(after)
+
+
+def test_empty_snapshot_deletes_every_open_key_once(spark, sf_dir):
+    snaps = H.dictionary_snapshots(spark, sf_dir, "status_dict_snap")
+    hist = scd2.history_from_snapshots(snaps, "status_id", ["status_name", "next_status_list"])
+    cols = ["status_id", "status_name", "next_status_list", "valid_from_dttm", "valid_to_dttm", "deleted_flg",
+            "deleted_dttm", "src_name", "hash"]
+    hist = spark.createDataFrame(hist.select(*cols).collect(), hist.select(*cols).schema)
+    n_open = hist.filter(scd2.open_versions(hist)).count()
+    at = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    empty = snaps.limit(0)
+    after, c = scd2.merge_snapshot(hist, empty, "status_id", ["status_name", "next_status_list"], at)
+    after = spark.createDataFrame(after.select(*cols).collect(), hist.schema)
+    assert after.filter(scd2.open_versions(after)).count() == 0
+    assert after.filter(F.col("deleted_dttm") == F.lit(at)).count() == n_open
+    assert c.first()["closed_added"] == n_open
+    again, c2 = scd2.merge_snapshot(after, empty, "status_id", ["status_name", "next_status_list"], at)
+    assert spark_rows(again.select(*cols)) == spark_rows(after) and tuple(c2.first()) == (0, 0, 0, 0)

@@ -253,7 +253,8 @@ def merge_snapshot(
     A snapshot not newer than the latest load already in the history is ignored,
     so a replay is a no-op.  Rows in the snapshot open versions at their own
     snapshot time (the epoch for never-seen keys); open keys absent from it are
-    closed and flagged deleted at ``load_ts``.
+    closed and flagged deleted at ``load_ts``, so an empty snapshot deletes every
+    open key.
     """
     load = ts_lit(load_ts)
     seen = history.select(key).distinct().withColumn("_seen", F.lit(True))
@@ -271,8 +272,16 @@ def merge_snapshot(
     only_open = F.col(f"o.{key}").isNotNull() & F.col(f"s.{key}").isNull()
     changed = both & (F.col("o.hash") != F.col("s.hash"))
     any_snap = snap.limit(1).count() > 0
-
-    kept = j.filter((both & ~changed) | (only_open & F.lit(not any_snap))).select("o.*")
+    # An empty snapshot is a load in which every key is missing: it deletes all open keys,
+    # unless its load time is not newer than the history (a replay).
+    last = last_load.first()[0]
+    if last is not None and last.tzinfo is None:
+        last = last.replace(tzinfo=dt.timezone.utc)
+    stamp = load_ts if load_ts.tzinfo else load_ts.replace(tzinfo=dt.timezone.utc)
+    empty_load = snapshot.limit(1).count() == 0 and (last is None or stamp > last)
+    delete_absent = any_snap or empty_load
+
+    kept = j.filter((both & ~changed) | (only_open & F.lit(not delete_absent))).select("o.*")
     # Close changed versions one second before the new one opens.
     closed_now = (
         j.filter(changed)
@@ -280,7 +289,7 @@ def merge_snapshot(
         .withColumn("valid_to_dttm", minus_one_second(F.col("_new_from")))
         .drop("_new_from")
     )
-    deleted_now = j.filter(only_open & F.lit(any_snap)).select("o.*").withColumns(
+    deleted_now = j.filter(only_open & F.lit(delete_absent)).select("o.*").withColumns(
         {"valid_to_dttm": load, "deleted_flg": F.lit(True), "deleted_dttm": load}
     )
     new_rows = (
