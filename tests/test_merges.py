@@ -116,3 +116,26 @@ def test_empty_snapshot_deletes_every_open_key_once(spark, sf_dir):
     assert c.first()["closed_added"] == n_open
     again, c2 = scd2.merge_snapshot(after, empty, "status_id", ["status_name", "next_status_list"], at)
     assert spark_rows(again.select(*cols)) == spark_rows(after) and tuple(c2.first()) == (0, 0, 0, 0)
+
+
+def test_small_cdc_merge_counters(spark):
+    # A made-up order in January 2024, all events at 10:00:00, loaded in three batches.
+    def t(day):
+        return dt.datetime(2024, 1, day, 10, tzinfo=dt.timezone.utc)
+
+    schema = "order_id long, status_id int, operation_type string, update_dttm timestamp, hash string, src_name string, load_dttm timestamp"
+    b1 = [(7, 10001, "I", t(1), "h1", "s", t(1)), (7, 10002, "U", t(3), "h2", "s", t(3))]
+    b2 = b1 + [(7, 10002, "D", t(5), "h3", "s", t(5))]
+    hist = spark.createDataFrame([], scd2.cdc_history_schema(
+        spark.createDataFrame([], schema).schema["order_id"].dataType, [("status_id", spark.createDataFrame([], schema).schema["status_id"].dataType)]))
+    got = []
+    for batch in (b1, b2, b2):
+        hist, c = scd2.merge_log_increment(hist, spark.createDataFrame(batch, schema), "order_id", ["status_id"])
+        hist = spark.createDataFrame(hist.collect(), hist.schema)
+        got.append(tuple(c.first()))
+    assert got == [(2, 0, 0, 2), (1, 1, 1, 1), (0, 0, 0, 0)]
+    rows = sorted(hist.collect(), key=lambda r: r["valid_from_dttm"])
+    assert [r["deleted_flg"] for r in rows] == [False, False, True]
+    assert rows[1]["valid_to_dttm"] == dt.datetime(2024, 1, 5, 9, 59, 59)
+    assert rows[2]["valid_to_dttm"] == dt.datetime(2999, 12, 31, 11, 0)
+    assert rows[2]["deleted_dttm"] == dt.datetime(2024, 1, 5, 10, 0)
