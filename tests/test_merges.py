@@ -139,3 +139,38 @@ def test_small_cdc_merge_counters(spark):
     assert rows[1]["valid_to_dttm"] == dt.datetime(2024, 1, 5, 9, 59, 59)
     assert rows[2]["valid_to_dttm"] == dt.datetime(2999, 12, 31, 11, 0)
     assert rows[2]["deleted_dttm"] == dt.datetime(2024, 1, 5, 10, 0)
+
+
+def test_snapshot_rules_small_case(spark):
+    from timberline.sources import staging
+
+    # Made-up weekly employee snapshots: 1 renamed and renamed back, 2 leaves and returns, 3 joins late.
+    def t(week):
+        return dt.datetime(2024, 1, 1 + 7 * week, 5, tzinfo=dt.timezone.utc)
+
+    rows = [
+        (1, "Ann", True, 30, t(0)), (2, "Bob", False, 40, t(0)),
+        (1, "Ann", True, 31, t(1)),
+        (1, "Anna", True, 31, t(2)), (2, "Bob", False, 40, t(2)), (3, "Cy", None, None, t(2)),
+        (1, "Ann", True, 31, t(3)), (2, "Bob", False, 40, t(3)), (3, "Cy", None, None, t(3)),
+    ]
+    snaps = spark.createDataFrame(rows, "employee_id long, employee_name string, sex_flg boolean, age_num int, snapshot_dttm timestamp")
+    snaps = staging.stage_snapshot(snaps, "employee_snap")
+    hist = scd2.history_from_snapshots(snaps, "employee_id", ["employee_name", "sex_flg", "age_num"]).collect()
+    got = sorted((r["employee_id"], r["employee_name"], r["age_num"], r["valid_from_dttm"], r["valid_to_dttm"], r["deleted_flg"])
+                 for r in hist)
+    epoch = dt.datetime(1970, 1, 1)
+    open_end = dt.datetime(2999, 12, 31, 11)
+
+    def n(x):
+        return x.replace(tzinfo=None)
+
+    second = dt.timedelta(seconds=1)
+    assert got == sorted([
+        (1, "Ann", 30, epoch, n(t(2)) - second, False),       # the age change alone opens nothing
+        (1, "Anna", 31, n(t(2)), n(t(3)) - second, False),
+        (1, "Ann", 31, n(t(3)), open_end, False),             # renamed back: a new version
+        (2, "Bob", 40, epoch, n(t(1)), True),                 # missing from week 1: closed in place
+        (2, "Bob", 40, n(t(2)), open_end, False),             # returns unchanged: reopens
+        (3, "Cy", None, epoch, open_end, False),              # first seen late: starts at the epoch
+    ])
