@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.llm.components import connected_components
+from timberline.llm.linking import link_batches
 from timberline.llm.scratch import Scratch
 from timberline.llm.text import read_table
 
@@ -101,37 +102,6 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def joined_groups(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``roots`` (the smallest member of everyone's group) after the groups of each a and b are joined."""
-    while len(a):
-        low, high = np.minimum(roots[a], roots[b]), np.maximum(roots[a], roots[b])
-        apart = low != high
-        a, b = a[apart], b[apart]
-        roots[high[apart]] = low[apart]
-        while not np.array_equal(further := roots[roots], roots):
-            roots = further
-    return roots
-
-
-def near_links(keys: np.ndarray, fingerprints: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all fingerprints under one key that are near each other, directly or by way of others.
-
-    Every two fingerprints with the same key are compared; rows must be sorted by key.
-    There are fewer links than fingerprints, however many pairs are near.
-    """
-    roots = np.arange(len(keys))
-    left = roots
-    for step in range(1, len(keys)):
-        left = left[left + step < len(keys)]
-        left = left[keys[left] == keys[left + step]]
-        if not len(left):
-            break
-        near = left[np.bitwise_count(fingerprints[left] ^ fingerprints[left + step]) <= most_bits]
-        roots = joined_groups(roots, near, near + step)
-    linked = np.flatnonzero(roots != np.arange(len(keys)))
-    return fingerprints[linked], fingerprints[roots[linked]]
-
-
 def near_duplicate_groups(documents: DataFrame, scratch: Scratch, words: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
     """Group ``documents`` (doc_id, text) whose fingerprints differ in ``most_bits`` bits or fewer.
 
@@ -150,19 +120,12 @@ def near_duplicate_groups(documents: DataFrame, scratch: Scratch, words: int = 3
             values = batch["fingerprint"].to_numpy().view(np.uint64)
             for i in range(0, len(values), 5000):
                 row, key = fuzzy_keys(values[i : i + 5000])
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(values[i + row].view(np.int64))], ["key", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(values[i + row].view(np.int64))], ["key", "value"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        for batch in batches:
-            keys = np.concatenate([keys, batch["key"].to_numpy()])
-            values = np.concatenate([values, batch["fingerprint"].to_numpy().view(np.uint64)])
-            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0  # the last key may go on in the next batch
-            yield _link_batch(*near_links(keys[:whole], values[:whole], most_bits))
-            keys, values = keys[whole:], values[whole:]
-        yield _link_batch(*near_links(keys, values, most_bits))
-
-    keyed = nodes.select("fingerprint").mapInArrow(spread, "key long, fingerprint long")
+        return link_batches(batches, lambda v: v.to_numpy(), lambda a, b: np.bitwise_count((a ^ b).view(np.uint64)) <= most_bits)
+
+    keyed = nodes.select("fingerprint").mapInArrow(spread, "key long, value long")
     links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long")
     groups = connected_components(links, scratch)
     labelled = nodes.join(groups, nodes.fingerprint == groups.a, "left").select("fingerprint", "first_id", F.coalesce("b", "fingerprint").alias("root"))
@@ -171,10 +134,6 @@ def near_duplicate_groups(documents: DataFrame, scratch: Scratch, words: int = 3
     return marked.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def _link_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
-
-
 def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash and near-duplicate group of every document."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), Scratch(spark, "simhash"))

@@ -244,17 +244,18 @@ def _spans(whole: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray
     return (first[np.concatenate([[0], gaps + 1])], past[np.append(gaps, len(past) - 1)]) if len(first) else (first, past)
 
 
-def remove_earlier_strings(documents: DataFrame, scratch: Scratch) -> DataFrame:
-    """Remove from ``documents`` (doc_id, text) each byte of a 50-byte string that also starts in a smaller doc_id.
-
-    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the other
-    bytes; a cut can lie inside a character) for every row.  Texts count as UTF-8; a null
-    text is empty, and one under 50 bytes keeps all.  Rows with the same doc_id do not
-    remove from each other; a null doc_id counts as the largest.
+def cut_earlier_strings(documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Cut from ``documents`` (doc_id, text) each byte of a 50-byte string that also starts in a smaller doc_id.
+
+    Returns for every row ``document``, a struct of all its columns as they were, and ``cut``
+    with n_bytes, n_removed, n_spans (maximal removed runs) and kept (the other bytes; a
+    cut can lie inside a character).  Texts count as UTF-8; a null text is empty, and one
+    under 50 bytes keeps all.  Rows with the same doc_id do not cut each other; a null
+    doc_id counts as the largest.
     """
     last = F.lit((1 << 63) - 1)
-    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    source = keyed.select("key", F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), "text")
+    key = F.xxhash64("doc_id", "text").alias("key")
+    source = documents.select(key, F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), "text")
     found = scratch.keep("anchors", repeated_anchors(source))
     edges = scratch.keep("edges", edge_starts(source, found.where("kind = 'open'")))
     marks = found.where("kind = 'whole'").union(edges).groupBy("key").agg(
@@ -275,11 +276,12 @@ def remove_earlier_strings(documents: DataFrame, scratch: Scratch) -> DataFrame:
         return pa.StructArray.from_arrays([*columns, pa.array(kept, pa.binary())], ["n_bytes", "n_removed", "n_spans", "kept"])
 
     kinds = "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>"
-    joined = keyed.join(marks, "key", "left")
-    return joined.select("doc_id", F.arrow_udf(cut, kinds).asNondeterministic()("text", "whole", "starts").alias("cut")).select("doc_id", "cut.*")
+    joined = documents.select(F.struct(*documents.columns).alias("document"), key).join(marks, "key", "left")
+    return joined.select("document", F.arrow_udf(cut, kinds).asNondeterministic()("document.text", "whole", "starts").alias("cut"))
 
 
 def documents_without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings that a document with a smaller id has."""
-    found = remove_earlier_strings(read_table(spark, data_dir, "documents"), Scratch(spark, "strings"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = cut_earlier_strings(documents, Scratch(spark, "strings")).select("document.doc_id", "cut.*")
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
