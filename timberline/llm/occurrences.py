@@ -31,7 +31,7 @@ def planes(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def values(data: bytes, kind: type) -> np.ndarray:
+def values(data: pa.Buffer, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
@@ -57,10 +57,9 @@ def packed(bucket: np.ndarray, row: np.ndarray, facts: dict[str, np.ndarray], fo
 
 def unpacked(rows: pa.Table, facts: dict[str, type], found: dict[str, type]) -> dict[str, np.ndarray]:
     """The occurrences of all rows, with each document's facts repeated."""
-    times = [values(x, np.int32) for x in rows["times"].to_pylist()]
-    out = {name: [np.repeat(values(x, kind), t) for x, t in zip(rows[name].to_pylist(), times)] for name, kind in facts.items()}
-    out |= {name: [values(x, kind) for x in rows[name].to_pylist()] for name, kind in found.items()}
-    return {name: np.concatenate(parts) for name, parts in out.items()}
+    times = [values(x.as_buffer(), np.int32) for x in rows["times"]]
+    out = {name: np.concatenate([np.repeat(values(x.as_buffer(), kind), t) for x, t in zip(rows[name], times)]) for name, kind in facts.items()}
+    return out | {name: np.concatenate([values(x.as_buffer(), kind) for x in rows[name]]) for name, kind in found.items()}
 
 
 def by_document(keys: np.ndarray, places: np.ndarray) -> pa.Table:

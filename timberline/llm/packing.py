@@ -27,7 +27,7 @@ class WordIds(dict):
     holds ``most`` strings.
     """
 
-    def __init__(self, vocabulary: bytes, most: int = 700_000):
+    def __init__(self, vocabulary: bytes, most: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer, self.most = Tokenizer.from_buffer(vocabulary), most
 
@@ -71,7 +71,7 @@ def pack_documents(
         words, part, before, end = _word_ids(vocabulary), TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            for a, b in row_slices(offsets, 1 << 22):
+            for a, b in row_slices(offsets, 1 << 21):
                 ids = [
                     b"".join([*map(words.__getitem__, data[i:j].tobytes().split()), end])
                     for i, j in zip(offsets[a:b].tolist(), offsets[a + 1 : b + 1].tolist())
@@ -94,7 +94,7 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch["ids"])
-            for a, b in row_slices(offsets, 1 << 24):
+            for a, b in row_slices(offsets, 1 << 22):
                 yield _pieces(batch["doc_id"].slice(a, b - a), data, offsets[a : b + 1], batch["place"].to_numpy()[a:b], length)
 
     return placed.mapInArrow(

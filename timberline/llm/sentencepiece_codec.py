@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from timberline.llm.text import read_table, tokenizer_file
+from timberline.llm.text import by_slices, read_table, tokenizer_file
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -45,7 +45,7 @@ class PackedIds(dict):
 class Pairs(dict):
     """Whether one piece may follow another, worked out once for each pair; the store is emptied at ``most`` pairs."""
 
-    def __init__(self, codec: PieceCodec, most: int = 300_000):
+    def __init__(self, codec: PieceCodec, most: int = 150_000):
         self.codec, self.most = codec, most
 
     def __missing__(self, pair: tuple[str, str]) -> bool:
@@ -63,7 +63,7 @@ class PieceCodec(dict):
     words with the spaces before them, and line breaks.
     """
 
-    def __init__(self, model: bytes, most: int = 600_000):
+    def __init__(self, model: bytes, most: int = 300_000):
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         normalizer = spec.normalizer_spec
         if spec.trainer_spec.model_type != spec.trainer_spec.BPE or not spec.trainer_spec.byte_fallback:
@@ -192,7 +192,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
 
     def encode(column: pa.Array) -> pa.Array:
         codec = _codec(model)
-        return pa.array([codec.encode(t or "") for t in column.to_pylist()], pa.binary())
+        return by_slices(column, lambda texts: [codec.encode(t or "") for t in texts], pa.binary())
 
     return F.arrow_udf(encode, "binary").asNondeterministic()(text)
 
@@ -202,7 +202,7 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     def decode(column: pa.Array) -> pa.Array:
         codec = _codec(model)
-        return pa.array([None if x is None else codec.decode(x) for x in column.to_pylist()], pa.string())
+        return by_slices(column, lambda found: [None if x is None else codec.decode(x) for x in found], pa.string())
 
     return F.arrow_udf(decode, "string").asNondeterministic()(ids)
 

@@ -7,7 +7,7 @@ and carriage return.  Nulls count as empty texts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +34,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def by_slices(column: pa.Array, work: Callable[[list], list], kind: pa.DataType, rows: int = 500) -> pa.Array:
+    """Results of ``work`` for a column's values, turned into Python objects a few rows at a time."""
+    parts = [pa.array(work(column.slice(i, rows).to_pylist()), kind) for i in range(0, len(column), rows)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column one after the other, and where each row starts (with the end)."""
     if isinstance(column, pa.ChunkedArray):
