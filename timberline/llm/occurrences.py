@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timberline.llm.text import mixed
+
 #: Text behind one bucket, so that a bucket's occurrences fit in a task's memory.
 BUCKET_BYTES = 12 << 20
 
@@ -23,8 +25,8 @@ def bucket_count(documents: DataFrame, bytes_each: int = BUCKET_BYTES) -> int:
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket by the upper half of the hash."""
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    """Bucket by the upper half of the hash, mixed again: hashes may have been chosen for being small."""
+    return ((mixed(hashes + np.uint64(1)) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
 def planes(values: np.ndarray) -> bytes:
