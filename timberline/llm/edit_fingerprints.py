@@ -11,6 +11,7 @@ one band are compared in full.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,14 +26,17 @@ from timberline.llm.scratch import Scratch
 from timberline.llm.text import mixed, read_table
 
 SAMPLES = 128
-BANDS = 16
-#: Steps of a walk for each character; the pointer moves on every other step, so all texts are read to the end.
-STEPS = 3
+BANDS = 8
 #: Random kinds of characters; the last kind stands for the end of a text, where the pointer stays.
 KINDS = 64
 BLOCK = 512
 
 
+def walk_steps(characters: int) -> int:
+    """Steps that take a pointer, which moves on every other one, to the end of a text but for one text in 10,000."""
+    return 2 * characters + 6 * math.isqrt(characters) + 6 if characters else 0
+
+
 @lru_cache(maxsize=64)
 def _candidates(level: int) -> tuple[np.ndarray, np.ndarray]:
     """Steps below 2**level that may be samples, by priority, with their priorities."""
@@ -59,6 +63,13 @@ def sampled_steps(steps: int) -> np.ndarray:
     return np.sort(found[found < steps][:SAMPLES])
 
 
+@lru_cache(maxsize=1)
+def character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point, its kind and the number below 16 that stands for it in a record."""
+    spread = mixed(np.arange(1, 0x110001, dtype=np.uint64))
+    return (spread % np.uint64(KINDS - 1)).astype(np.uint8), (spread >> np.uint64(40) & np.uint64(15)).astype(np.uint8)
+
+
 def walk_samples(texts: list[str]) -> list[np.ndarray]:
     """For each text, a number below 16 for what the walk wrote down at each sampled step.
 
@@ -67,12 +78,10 @@ def walk_samples(texts: list[str]) -> list[np.ndarray]:
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     order = np.argsort(-sizes, kind="stable")
     codes = np.frombuffer("\0".join(texts[i] for i in order).encode("utf-32-le", "surrogatepass") + b"\0\0\0\0", np.uint32)
-    spread = mixed(codes.astype(np.uint64) + np.uint64(1))
-    kinds = (spread % np.uint64(KINDS - 1)).astype(np.uint8)
-    symbols = (spread >> np.uint64(40) & np.uint64(15)).astype(np.uint8)
+    kinds, symbols = character_tables()[0][codes], character_tables()[1]
     at = np.cumsum(sizes[order] + 1) - sizes[order] - 1
     kinds[at + sizes[order]] = KINDS - 1
-    steps = sizes[order] * STEPS
+    steps = np.array([walk_steps(n) for n in sizes[order].tolist()], np.int64)
     wanted = [sampled_steps(n) for n in steps.tolist()]
     when = np.concatenate([*wanted, np.zeros(0, np.int64)]).astype(np.int64)
     who = np.repeat(np.arange(len(texts)), [len(w) for w in wanted])
@@ -90,7 +99,7 @@ def walk_samples(texts: list[str]) -> list[np.ndarray]:
         at[:active] = trace[BLOCK]
         a, b = np.searchsorted(times, [first, first + BLOCK])
         due = by_time[a:b]
-        out[due] = symbols[trace[when[due] - first, who[due]]]
+        out[due] = symbols[codes[trace[when[due] - first, who[due]]]]
     ends = np.cumsum([0, *map(len, wanted)])
     samples: list[np.ndarray] = [out[:0]] * len(texts)
     for i, place in enumerate(order.tolist()):
@@ -108,12 +117,12 @@ def likeness(a: str, b: str) -> float:
     (n, own), (m, other) = a.split(":"), b.split(":")
     if n == m:
         return sum(x == y for x, y in zip(own, other)) / len(own) if own else 1.0
-    first, second = sampled_steps(int(n, 16) * STEPS), sampled_steps(int(m, 16) * STEPS)
+    first, second = sampled_steps(walk_steps(int(n, 16))), sampled_steps(walk_steps(int(m, 16)))
     _, i, j = np.intersect1d(first, second, assume_unique=True, return_indices=True)
     return sum(own[x] == other[y] for x, y in zip(i.tolist(), j.tolist())) / max(len(own), len(other))
 
 
-def fingerprints(texts: list[str], characters: int = 6_000_000) -> list[str]:
+def fingerprints(texts: list[str], characters: int = 8_000_000) -> list[str]:
     """Fingerprint of each text, worked out for about ``characters`` characters at a time."""
     out: list[str] = []
     start = 0
@@ -135,7 +144,7 @@ def edit_fingerprint(text: Column) -> Column:
 def _band_keys(fingerprint: str) -> list[int]:
     """A key for each band: a hash of its sampled steps and what they hold."""
     size, digits = fingerprint.split(":")
-    steps = sampled_steps(int(size, 16) * STEPS).astype(np.uint64)
+    steps = sampled_steps(walk_steps(int(size, 16))).astype(np.uint64)
     each = mixed(steps * np.uint64(16) + np.frombuffer(digits.encode(), np.uint8).astype(np.uint64) + np.uint64(7 << 40))
     band = (mixed(steps + np.uint64(3 << 41)) % np.uint64(BANDS)).astype(np.int64)
     keys = np.zeros(BANDS, np.uint64)
@@ -148,7 +157,7 @@ def near_edit_groups(marked: DataFrame, least: float, scratch: Scratch) -> DataF
 
     Returns each different fingerprint with its group, the smallest fingerprint that can be
     reached over such links.  Two fingerprints are compared if they agree on all samples of
-    one of 16 bands; at a likeness of 0.9 that finds more than 99 links in 100.
+    one of 8 bands; that finds about 8 in 10 links at a likeness of 0.9, and 99 in 100 at 0.95.
     """
     nodes = marked.select("fingerprint").distinct()
 
@@ -173,7 +182,7 @@ def near_edit_groups(marked: DataFrame, least: float, scratch: Scratch) -> DataF
 LAST = (1 << 63) - 1
 
 
-def with_following_text(documents: DataFrame, rows_each: int = 1000, most: int = 4096) -> DataFrame:
+def with_following_text(documents: DataFrame, rows_each: int = 2000, most: int = 4096) -> DataFrame:
     """Rows (range, place, doc_id, text), sorted so that the next document by doc_id comes next.
 
     Documents are dealt into ranges of doc_id, of about ``rows_each`` rows until there are
@@ -233,8 +242,8 @@ def _compared(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Results for the rows that have their successor behind them; repeated rows only serve as successors."""
     texts, own = rows["text"].to_pylist(), [i for i, p in enumerate(rows["place"].to_pylist()[:-1]) if p == 0]
     edited = [texts[i][: len(texts[i]) - len(texts[i]) // 2] + texts[i + 1][: len(texts[i]) // 2] for i in own]
-    marks = fingerprints(texts) if own else []
-    changed = fingerprints(edited)
+    marks = fingerprints(texts + edited) if own else []
+    changed = marks[len(texts) :]
     return pa.RecordBatch.from_arrays([
         rows["doc_id"].take(pa.array(own, pa.int32())),
         pa.array([len(texts[i]) for i in own], pa.int64()),

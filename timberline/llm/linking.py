@@ -24,7 +24,7 @@ def near_links(keys: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.nda
     """Rows to link so that all near rows with equal keys are joined, directly or by way of others.
 
     ``near`` tells for two arrays of rows which pairs are near.  Every two rows with the
-    same key are compared; ``keys`` must be sorted.  There are fewer links than rows,
+    same key are compared unless they are joined already; ``keys`` must be sorted.  There are fewer links than rows,
     however many pairs are near.
     """
     roots = np.arange(len(keys))
@@ -34,7 +34,8 @@ def near_links(keys: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.nda
         left = left[keys[left] == keys[left + step]]
         if not len(left):
             break
-        found = left[near(left, left + step)]
+        apart = left[roots[left] != roots[left + step]]
+        found = apart[near(apart, apart + step)]
         roots = joined_groups(roots, found, found + step)
     linked = np.flatnonzero(roots != np.arange(len(keys)))
     return linked, roots[linked]

@@ -27,7 +27,7 @@ class WordIds(dict):
     holds ``most`` strings.
     """
 
-    def __init__(self, vocabulary: bytes, most: int = 500_000):
+    def __init__(self, vocabulary: bytes, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer, self.most = Tokenizer.from_buffer(vocabulary), most
 
