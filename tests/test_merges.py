@@ -73,13 +73,15 @@ def test_late_event_re_versions_the_order(spark):
 ])
 def test_snapshot_loads_one_at_a_time_equal_the_set_based_history(spark, sf_dir, table, key, values):
     snaps = H.dictionary_snapshots(spark, sf_dir, table)
-    whole = scd2.history_from_snapshots(snaps, key, values)
+    gap = H.STATUS_DICT_GAP if table == "status_dict_snap" else 0
+    whole = scd2.history_from_snapshots(snaps, key, values, gap_seconds=gap)
     cols = [key, *values, "valid_from_dttm", "valid_to_dttm", "deleted_flg", "deleted_dttm", "src_name", "hash"]
-    idx = scd2.snapshot_index(snaps).orderBy("_idx").collect()
+    index = scd2.snapshot_index(snaps, gap_seconds=gap)
+    idx = index.select("_idx", "_load").distinct().orderBy("_idx").collect()
     hist = spark.createDataFrame([], whole.select(*cols).schema)
-    snaps = snaps.withColumn("_snap", F.date_trunc("hour", "snapshot_dttm")).cache()
+    snaps = snaps.join(index.drop("_load"), F.col("snapshot_dttm") == F.col("_ts")).drop("_ts").cache()
     for i, s in enumerate(idx):
-        one = snaps.filter(F.col("_snap") == F.lit(s["_snap"])).drop("_snap")
+        one = snaps.filter(F.col("_idx") == F.lit(s["_idx"])).drop("_idx")
         hist, _ = scd2.merge_snapshot(hist, one, key, values, s["_load"])
         hist = spark.createDataFrame(hist.select(*cols).collect(), hist.select(*cols).schema)
         if i == len(idx) - 1:
@@ -102,7 +104,7 @@ def test_capture_then_apply_round_trip(spark, odd_dir):
 
 def test_empty_snapshot_deletes_every_open_key_once(spark, sf_dir):
     snaps = H.dictionary_snapshots(spark, sf_dir, "status_dict_snap")
-    hist = scd2.history_from_snapshots(snaps, "status_id", ["status_name", "next_status_list"])
+    hist = scd2.history_from_snapshots(snaps, "status_id", ["status_name", "next_status_list"], gap_seconds=H.STATUS_DICT_GAP)
     cols = ["status_id", "status_name", "next_status_list", "valid_from_dttm", "valid_to_dttm", "deleted_flg",
             "deleted_dttm", "src_name", "hash"]
     hist = spark.createDataFrame(hist.select(*cols).collect(), hist.select(*cols).schema)
@@ -174,3 +176,13 @@ def test_snapshot_rules_small_case(spark):
         (2, "Bob", 40, n(t(2)), open_end, False),             # returns unchanged: reopens
         (3, "Cy", None, epoch, open_end, False),              # first seen late: starts at the epoch
     ])
+
+
+def test_two_snapshots_in_one_hour_are_two_loads(spark):
+    at = [dt.datetime(2024, 1, 1, 5, m, tzinfo=dt.timezone.utc) for m in (0, 30)]
+    rows = [(1, "a", "h1", at[0]), (2, "b", "h2", at[0]), (1, "c", "h3", at[1])]
+    snaps = spark.createDataFrame(rows, "id long, name string, hash string, snapshot_dttm timestamp")
+    found = scd2.history_from_snapshots(snaps, "id", ["name"]).select("id", "name", "deleted_flg").collect()
+    assert sorted(map(tuple, found)) == [(1, "a", False), (1, "c", False), (2, "b", True)]
+    with pytest.raises(Exception, match="gap_seconds is too wide"):
+        scd2.history_from_snapshots(snaps, "id", ["name"], gap_seconds=3600).collect()

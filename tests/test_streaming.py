@@ -107,3 +107,41 @@ def test_registered_stream_jobs_run(spark, sf_dir):
     assert spark_rows(S.stream_late_arrivals(spark, sf_dir)) == spark_rows(L.late_arrivals(spark, sf_dir))
     assert S.stream_csv_staging(spark, sf_dir).count() == X.stage_csv_export(spark, sf_dir).count()
     assert_same_rows(S.stream_export_counts(spark, sf_dir), duck(sf_dir), S.STREAM_EXPORT_COUNTS_SQL)
+
+
+def _forget_last_commit(target):
+    """As if the job had died after writing its last micro-batch, before Spark noted it as done."""
+    commits = os.path.join(target, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, sf_dir, tmp_path):
+    files, live = _feed(tmp_path, sf_dir, "order_status_cdc", "exported_dttm", parts=2)
+    _move(files, live, 2)
+    history, late = str(tmp_path / "history"), str(tmp_path / "late")
+
+    def run():
+        S.history_stream(spark, live, "order_status_cdc", history, max_files=1).awaitTermination()
+        S.late_arrivals_stream(spark, live, late, max_files=1).awaitTermination()
+        counters = spark.read.parquet(f"{history}/merge_counters").drop("batch")
+        return spark_rows(counters), spark_rows(S.read_late(spark, late)), spark.read.parquet(f"{late}/seen").count()
+
+    before = run()
+    _forget_last_commit(history)
+    _forget_last_commit(late)
+    assert run() == before and before[2] > 0
+
+
+def test_csv_lines_survive_a_batch_that_runs_again(spark, sf_dir, tmp_path):
+    files, live = _feed(tmp_path, sf_dir, "status_export_lines", "file_name", parts=2)
+    _move(files, live, 2)
+    target = str(tmp_path / "out")
+    counts = []
+    for _ in range(2):
+        S.csv_staging_stream(spark, live, target, max_files=1).awaitTermination()
+        counts.append(spark.read.parquet(f"{target}/stage").count())
+        _forget_last_commit(target)
+    assert counts[0] == counts[1] > 0

@@ -157,16 +157,19 @@ def log_merge_counters(before: DataFrame, after: DataFrame, key: str) -> DataFra
     )
 
 
-def snapshot_index(snapshots: DataFrame, ts: str = "snapshot_dttm", grain: str | None = "hour") -> DataFrame:
-    """One row per snapshot: ``_snap`` id, 1-based ``_idx`` and load time ``_load`` (its earliest row time).
+def snapshot_index(snapshots: DataFrame, ts: str = "snapshot_dttm", gap_seconds: int = 0) -> DataFrame:
+    """One row per time in ``ts``: ``_idx``, the 1-based number of its snapshot, and ``_load``, the snapshot's earliest time.
 
-    Rows of one snapshot may carry slightly different times (taken over a few
-    seconds); ``grain`` truncates them to a common snapshot id.  ``None`` uses
-    the exact time.  The result has one row per snapshot, a small table.
+    With ``gap_seconds`` 0 every different time is a snapshot.  Where a snapshot's rows
+    carry slightly different times, a new snapshot starts after a gap of more than
+    ``gap_seconds``.  The result has one row per snapshot time, a small table.
     """
-    snap = F.date_trunc(grain, F.col(ts)) if grain else F.col(ts)
-    idx = snapshots.select(snap.alias("_snap"), F.col(ts)).groupBy("_snap").agg(F.min(ts).alias("_load"))
-    return idx.withColumn("_idx", F.row_number().over(Window.orderBy("_snap")))
+    times = snapshots.select(F.col(ts).alias("_ts")).distinct()
+    before = F.lag("_ts").over(Window.orderBy("_ts"))
+    starts = F.unix_micros("_ts") - F.unix_micros(before) > gap_seconds * 1_000_000
+    numbered = times.withColumn("_new", F.coalesce(starts, F.lit(True)).cast("int"))
+    numbered = numbered.withColumn("_idx", F.sum("_new").over(Window.orderBy("_ts")).cast("int"))
+    return numbered.select("_ts", "_idx", F.min("_ts").over(Window.partitionBy("_idx")).alias("_load"))
 
 
 def history_from_snapshots(
@@ -176,19 +179,23 @@ def history_from_snapshots(
     hash_col: str = "hash",
     ts: str = "snapshot_dttm",
     src_name: str = "src_db",
-    grain: str | None = "hour",
+    gap_seconds: int = 0,
 ) -> DataFrame:
     """History of a series of full snapshots loaded in time order, set-based.
 
     ``snapshots`` holds every snapshot's rows with a tracked-column ``hash``.  The
-    result equals loading the snapshots one at a time with ``merge_snapshot``.
+    result equals loading the snapshots one at a time with ``merge_snapshot``.  See
+    ``snapshot_index`` for ``gap_seconds``; it is too wide, and the job fails, if a key
+    has different rows at different times of one snapshot.
     """
-    idx = snapshot_index(snapshots, ts, grain)
-    snap = F.date_trunc(grain, F.col(ts)) if grain else F.col(ts)
-    rows = snapshots.withColumn("_snap", snap).join(F.broadcast(idx), "_snap")
-    # A key listed twice in one snapshot keeps its latest row.
+    idx = snapshot_index(snapshots, ts, gap_seconds)
+    rows = snapshots.join(F.broadcast(idx), F.col(ts) == F.col("_ts"))
+    idx = idx.select("_idx", "_load").distinct()
+    # A key listed twice at one time keeps one row.
+    mixed = (F.min(ts) != F.max(ts)) & (F.min(hash_col) != F.max(hash_col))
+    latest = F.max(F.struct(F.col(ts), F.col(hash_col), *[F.col(v) for v in values]))
     rows = rows.groupBy(key, "_idx").agg(
-        F.max(F.struct(F.col(ts), F.col(hash_col), *[F.col(v) for v in values])).alias("_r")
+        F.when(mixed, F.raise_error(F.lit("one snapshot holds two states of a key: gap_seconds is too wide"))).otherwise(latest).alias("_r")
     ).select(key, "_idx", "_r.*")
     last_idx = idx.agg(F.max("_idx").alias("_last"))
 

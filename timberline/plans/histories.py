@@ -79,6 +79,10 @@ def assign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_history(spark, data_dir, "order_assign_cdc")
 
 
+#: Rows of one weekly snapshot of the status dictionary are taken over about a minute.
+STATUS_DICT_GAP = 600
+
+
 def dictionary_snapshots(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     ensure_utc(spark)
     return staging.stage_snapshot(read_table(spark, data_dir, table), table)
@@ -86,7 +90,7 @@ def dictionary_snapshots(spark: SparkSession, data_dir: str, table: str) -> Data
 
 def status_dict_history(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = dictionary_snapshots(spark, data_dir, "status_dict_snap")
-    hist = scd2.history_from_snapshots(snaps, "status_id", ["status_name", "next_status_list"])
+    hist = scd2.history_from_snapshots(snaps, "status_id", ["status_name", "next_status_list"], gap_seconds=STATUS_DICT_GAP)
     return hist.select(
         "status_id", "status_name", "next_status_list", "valid_from_dttm", "valid_to_dttm",
         "deleted_flg", "deleted_dttm", "src_name", "hash",
@@ -122,11 +126,13 @@ def merge_extract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(hist.schema).parquet(path)
 
 
-def latest_snapshot(df: DataFrame, ts: str = "snapshot_dttm", grain: str | None = "hour") -> DataFrame:
-    """Rows of the latest snapshot (rows of one snapshot share ``ts`` truncated to ``grain``)."""
-    snap = F.date_trunc(grain, F.col(ts)) if grain else F.col(ts)
-    last = df.agg(F.max(snap).alias("_last"))
-    return df.withColumn("_snap", snap).join(F.broadcast(last), F.col("_snap") == F.col("_last"), "left_semi").drop("_snap")
+def latest_snapshot(df: DataFrame, ts: str = "snapshot_dttm", gap_seconds: int = 0, until: dt.datetime | None = None) -> DataFrame:
+    """Rows of the latest snapshot, or of the latest that began by ``until``."""
+    idx = scd2.snapshot_index(df, ts, gap_seconds)
+    idx = idx if until is None else idx.filter(F.col("_load") <= ts_lit(until))
+    last = idx.agg(F.max("_idx").alias("_idx"))
+    times = idx.join(F.broadcast(last), "_idx", "left_semi").select("_ts")
+    return df.join(F.broadcast(times), F.col(ts) == F.col("_ts"), "left_semi")
 
 
 # ---------------------------------------------------------------- jobs
@@ -207,10 +213,7 @@ def stage_dict_snapshots(spark: SparkSession, data_dir: str, snapshot: dt.dateti
         ("employee_snap", "employee", "employee_id", "employee_name"),
     ):
         snaps = dictionary_snapshots(spark, data_dir, table)
-        if snapshot is None:
-            snap = latest_snapshot(snaps)
-        else:
-            snap = snaps.filter(F.date_trunc("hour", F.col("snapshot_dttm")) == F.date_trunc("hour", ts_lit(snapshot)))
+        snap = latest_snapshot(snaps, gap_seconds=STATUS_DICT_GAP if dict_name == "status" else 0, until=snapshot)
         # The stage keeps untracked columns (allowed successors, age) as they came.
         write_counted(snap, f"{folder}/{dict_name}")
         snap = snap.sparkSession.read.schema(snap.schema).parquet(f"{folder}/{dict_name}")

@@ -18,7 +18,7 @@ from timberline.functions.timecols import open_end, seconds_between, ts_lit, utc
 from timberline.operators import cdc
 from timberline.operators.ordered import min_over_later, split_hot_buckets, time_bucket, with_neighbours
 from timberline.plans.histories import (
-    _LOG_HASH, AS_OF, STATUS_HISTORY_CTE, latest_snapshot, run_folder, status_history, write_counted,
+    _LOG_HASH, AS_OF, STATUS_DICT_GAP, STATUS_HISTORY_CTE, latest_snapshot, run_folder, status_history, write_counted,
 )
 from timberline.session import ensure_utc
 from timberline.sources import staging
@@ -136,7 +136,7 @@ def _live_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status steps that the latest dictionary's allowed-next lists do not permit."""
-    latest = latest_snapshot(read_table(spark, data_dir, "status_dict_snap"))
+    latest = latest_snapshot(read_table(spark, data_dir, "status_dict_snap"), gap_seconds=STATUS_DICT_GAP)
     pairs = latest.select(F.col("status_id").alias("_from"), F.explode("next_status_list").alias("_to")).filter(
         F.col("_to").isNotNull()
     )
@@ -386,7 +386,7 @@ def status_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses that can eventually follow each status in the latest dictionary, with fewest steps."""
     from timberline.operators.graph import shortest_reach
 
-    latest = latest_snapshot(read_table(spark, data_dir, "status_dict_snap"))
+    latest = latest_snapshot(read_table(spark, data_dir, "status_dict_snap"), gap_seconds=STATUS_DICT_GAP)
     edges = latest.select(F.col("status_id").alias("src"), F.explode("next_status_list").alias("dst"))
     out = shortest_reach(edges)
     return out.select(

@@ -60,6 +60,20 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def read_before_batch(spark: SparkSession, table_dir: str, schema: T.StructType, mark: str) -> DataFrame:
+    """The version that a streaming batch starts from, noted in folder ``mark`` when the batch first runs.
+
+    A batch that is run again after a crash gets the same version, so that its result
+    and its counters come out as they would have the first time.
+    """
+    if exists(spark, f"{mark}/_SUCCESS"):
+        path = spark.read.schema("path string").parquet(mark).first()["path"]
+    else:
+        path = latest_version(spark, table_dir)
+        spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(mark)
+    return spark.createDataFrame([], schema) if path is None else spark.read.schema(schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Truncate-and-load: the folder holds exactly ``df`` afterwards; returns it read back."""
     df.write.mode("overwrite").parquet(path)

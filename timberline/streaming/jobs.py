@@ -60,7 +60,8 @@ def history_stream(
 
     Each micro-batch is validated (bad rows to ``target/quarantine/batch=N``),
     stamped with the batch time, merged into the latest history version and
-    written as the next version, with its merge counters.
+    written as the next version, with its merge counters.  A batch that is run
+    again starts from the version that it started from the first time.
     """
     ensure_utc(spark)
     attr = staging.LOG_ATTRIBUTE[table]
@@ -73,7 +74,7 @@ def history_stream(
         valid, quarantine = staging.split_log(batch)
         quarantine.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
         staged = staging.stage_log(valid, attr, "src_db", ts_lit(batch_time))
-        current = versioned.read_latest(batch.sparkSession, hdir, schema)
+        current = versioned.read_before_batch(batch.sparkSession, hdir, schema, f"{target}/started/batch={batch_id}")
         merged, _ = scd2.merge_log_increment(current, staged, "order_id", [attr])
         path = versioned.write_version(merged.select(*HISTORY_COLUMNS[table]), hdir)
         written = batch.sparkSession.read.schema(schema).parquet(path)
@@ -123,11 +124,9 @@ def csv_staging_stream(
         batch_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         staged, quarantine = csv_exchange.parse_export_lines(batch, "src_csv", ts_lit(batch_time))
         if versioned.exists(s, f"{target}/stage"):
-            # Only the files in this batch can repeat lines: their names are few (one
-            # micro-batch's files), and the stage is partitioned by file, so this reads
-            # just those partitions.
-            files = [r[0] for r in batch.select("file_name").distinct().collect()]
-            done = s.read.parquet(f"{target}/stage").filter(F.col("file_name").isin(files)).select("file_name", "line_no")
+            # Rows of this very batch are no repeats: a batch that is run again replaces them.
+            earlier = s.read.parquet(f"{target}/stage").filter(F.col("batch") < batch_id)
+            done = earlier.join(batch.select("file_name").distinct(), "file_name", "left_semi").select("file_name", "line_no")
             staged = staged.join(done, ["file_name", "line_no"], "left_anti")
         staged.write.mode("overwrite").partitionBy("file_name").parquet(f"{target}/stage/batch={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
@@ -195,7 +194,8 @@ def late_arrivals_stream(
         if versioned.exists(s, f"{target}/seen"):
             # At most 64 order buckets: read only the seen partitions of buckets in this batch.
             buckets = [r[0] for r in valid.select("_ob").distinct().collect()]
-            seen = s.read.parquet(f"{target}/seen").filter(F.col("_ob").isin(buckets)).select(*LOG_ROW, "_rh", "_ob")
+            earlier = s.read.parquet(f"{target}/seen").filter((F.col("batch") < batch_id) & F.col("_ob").isin(buckets))
+            seen = earlier.select(*LOG_ROW, "_rh", "_ob")
             orders = valid.select("_ob", "order_id").distinct()
             seen = seen.join(orders, ["_ob", "order_id"], "left_semi")
             new = valid.join(seen.select("order_id", "_rh"), ["order_id", "_rh"], "left_anti")
