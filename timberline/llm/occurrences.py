@@ -64,14 +64,6 @@ def unpacked(rows: pa.Table, facts: dict[str, type], found: dict[str, type]) ->
     return out | {name: np.concatenate([values(x.as_buffer(), kind) for x in rows[name]]) for name, kind in found.items()}
 
 
-def by_document(keys: np.ndarray, places: np.ndarray) -> pa.Table:
-    """Columns key and places (32-bit numbers as binary), one row for each run of a document."""
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    cuts = (np.append(first, len(keys)) * 4).astype(np.int32)
-    data = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(cuts), pa.py_buffer(places.astype(np.int32))])
-    return pa.table({"key": pa.array(keys[first]), "places": data})
-
-
 def merged_spans(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Maximal runs covered by spans of ``width`` from each start; ``starts`` may repeat and be in any order."""
     starts = np.unique(starts)

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timberline.llm.occurrences import bucket_count, bucket_of, by_document, merged_spans, packed, unpacked
+from timberline.llm.occurrences import bucket_count, bucket_of, merged_spans, packed, unpacked
 from timberline.llm.scratch import Scratch
 from timberline.llm.text import read_table, row_slices, span_hashes, utf8, window_hashes, word_spans
 
-PLACES = "key long, places binary"
+PLACES = "key long, place int"
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,7 +38,7 @@ def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
-    """First words of the windows of ``documents`` (key, text) that occur more than once, as rows (key, places).
+    """First words of the windows of ``documents`` (key, text) that occur more than once, as rows (key, place).
 
     Every window is hashed and counted.  A slice of a task's text sends each different
     hash once, however often it occurs there: its own repeats are known already, and go
@@ -61,7 +61,7 @@ def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
     def count(rows: pa.Table) -> pa.Table:
         found = unpacked(rows, {"key": np.int64}, {"hash": np.uint64, "place": np.int32})
         repeated = _repeated(found["hash"])[0] | (found["hash"] == 0)  # hash 0 marks what its task knew to be repeated
-        return by_document(found["key"][repeated], found["place"][repeated])
+        return pa.table({"key": found["key"][repeated], "place": found["place"][repeated]})
 
     schema = "bucket int, times binary, key binary, hash binary, place binary"
     return documents.select("key", "text").mapInArrow(scatter, schema).groupBy("bucket").applyInArrow(count, PLACES)
@@ -78,14 +78,14 @@ def remove_repeated_passages(documents: DataFrame, width: int, scratch: Scratch)
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     places = scratch.keep("places", repeated_windows(keyed, width))
-    marks = places.groupBy("key").agg(F.collect_list("places").alias("places"))
+    marks = places.groupBy("key").agg(F.collect_list("place").alias("places"))
 
     def cut(text: pa.Array, places: pa.Array) -> pa.Array:
         words, removed, spans, kept = [], [], [], []
-        for t, p in zip(text.cast(pa.binary()).to_pylist(), places.to_pylist()):
+        for t, p in zip(text.cast(pa.binary()).to_pylist(), places):
             parts = (t or b"").split()
             words.append(len(parts))
-            first, past = merged_spans(np.frombuffer(b"".join(p or []), np.int32), width)
+            first, past = merged_spans(p.values.to_numpy() if p.is_valid else np.zeros(0, np.int32), width)
             removed.append(int((past - first).sum()))
             spans.append([{"first": a, "past": b} for a, b in zip(first.tolist(), past.tolist())])
             for a, b in zip(first[::-1].tolist(), past[::-1].tolist()):
