@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, spark_rows
+from timberline.operators.ordered import RANGE, range_buckets
+from timberline.operators.scd2 import versions_from_log
+from timberline.operators.temporal import as_of
 from timberline.plans import histories as H
 
 CASES = [
@@ -51,3 +57,30 @@ def test_quarantine_takes_every_invalid_row_with_a_reason(spark, odd_dir, table)
     assert valid.filter("updated_dttm IS NULL OR operation_type NOT IN ('I', 'U', 'D')").count() == 0
     reasons = {r[0].split(":")[0] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"updated_dttm is NULL", "operation_type is NULL", "operation_type not I/U/D"}
+
+
+@pytest.mark.parametrize("table", ["order_status_cdc", "order_assign_cdc"])
+def test_versions_at_an_instant_equal_the_sliced_history(spark, odd_dir, table):
+    history = H.log_history(spark, odd_dir, table)
+    for at in (H.AS_OF, dt.datetime(2024, 2, 3, 4, 5, 6, tzinfo=dt.timezone.utc), dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)):
+        assert spark_rows(H.log_versions_at(spark, odd_dir, table, at)) == spark_rows(as_of(history, at))
+
+
+def test_rows_without_a_key_stay_in_the_history(spark):
+    # Made-up log rows, two of them without an order.
+    rows = spark.range(4).select(
+        F.when(F.col("id") > 1, F.lit(7)).alias("order_id"), F.lit(1).alias("status_id"), F.lit("U").alias("operation_type"),
+        F.timestamp_seconds(F.col("id") * 60).alias("update_dttm"), F.col("id").cast("string").alias("hash"),
+        F.lit("made_up").alias("src_name"), F.timestamp_seconds(F.lit(0)).alias("load_dttm"),
+    )
+    history = versions_from_log(rows, "order_id", ["status_id"])
+    assert history.filter("order_id IS NULL").count() == 2
+    assert history.filter("year(valid_to_dttm) = 2999").count() == 2
+
+
+def test_a_key_with_most_rows_in_one_second_is_spread_over_even_ranges(spark):
+    rows = spark.range(20000).select(
+        F.when(F.col("id") < 15000, F.lit(0)).otherwise(F.col("id") % 50).alias("k"), F.lit(0).alias("at"), F.sha2(F.col("id").cast("string"), 256).alias("hash")
+    )
+    sizes = [r["count"] for r in range_buckets(rows, ["k"], ["at", "hash"], 16).groupBy("k", RANGE).count().collect()]
+    assert len(sizes) < 50 + 16 and max(sizes) < 3 * 20000 / 16

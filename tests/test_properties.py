@@ -65,7 +65,7 @@ def test_log_history_matches_brute_force(spark, rows):
     )
     valid, _ = staging.split_log(log)
     staged = staging.stage_log(valid, "status_id", load_ts=log["exported_dttm"])
-    got = scd2.versions_from_log(staged, "order_id", ["status_id"], bucket_seconds=3600).collect()
+    got = scd2.versions_from_log(staged, "order_id", ["status_id"]).collect()
     got_set = {
         (r["order_id"], r["status_id"], r["valid_from_dttm"].replace(tzinfo=UTC), r["valid_to_dttm"].replace(tzinfo=UTC),
          r["deleted_flg"], None if r["deleted_dttm"] is None else r["deleted_dttm"].replace(tzinfo=UTC), r["hash"])
@@ -100,8 +100,8 @@ def test_neighbours_and_later_minimum_match_brute_force(spark, rows):
 
 @SETTINGS
 @given(st.lists(row, min_size=1, max_size=40))
-def test_hot_bucket_split_keeps_history_exact(spark, rows):
-    # Every (order, hour) with more than 2 rows counts as hot here, so the split path runs.
+def test_ranges_cut_through_orders_and_seconds_keep_history_exact(spark, rows):
+    # Few orders and seconds over seven ranges: borders fall inside both.
     data = [
         (oid, sid, BASE, op, None if u is None else BASE + dt.timedelta(seconds=u // 50), BASE + dt.timedelta(seconds=e))
         for oid, sid, op, u, e in rows
@@ -111,7 +111,7 @@ def test_hot_bucket_split_keeps_history_exact(spark, rows):
     )
     valid, _ = staging.split_log(log)
     staged = staging.stage_log(valid, "status_id", load_ts=log["exported_dttm"])
-    got = scd2.versions_from_log(staged, "order_id", ["status_id"], bucket_seconds=3600, hot_rows=2).collect()
+    got = scd2.versions_from_log(staged, "order_id", ["status_id"], partitions=7).collect()
     got_set = {
         (r["order_id"], r["status_id"], r["valid_from_dttm"].replace(tzinfo=UTC), r["valid_to_dttm"].replace(tzinfo=UTC),
          r["deleted_flg"], None if r["deleted_dttm"] is None else r["deleted_dttm"].replace(tzinfo=UTC), r["hash"])

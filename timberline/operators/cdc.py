@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timberline.operators.ordered import split_hot_buckets, with_neighbours
+from timberline.operators.ordered import RANGE, range_buckets, with_neighbours
 
 
 def capture_changes(before: DataFrame, after: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
@@ -88,12 +88,10 @@ def version_steps(
     value: str,
     at: str = "valid_from_dttm",
     tie: str = "hash",
-    bucket_seconds: int = 86400,
 ) -> DataFrame:
     """Consecutive versions of a key as steps ``(key, from_{value}, to_{value}, changed_dttm)``."""
-    versions, bucket = split_hot_buckets(versions, [key], at, tie, bucket_seconds)
     linked = with_neighbours(
-        versions, [key], [at, tie], carry=[value, at], bucket=bucket, next_prefix="_n_", has_next="_has_next",
+        range_buckets(versions, [key], [at, tie]), [key], [at, tie], carry=[value, at], bucket=F.col(RANGE), next_prefix="_n_", has_next="_has_next",
     )
     return linked.filter(F.col("_has_next")).select(
         F.col(key),

@@ -3,7 +3,7 @@
 ``lead`` / ``lag`` / ``row_number`` over ``Window.partitionBy(key)`` send every row
 of a key to one task; a key holding a third of a log would then be sorted by a
 single core.  Here each key is first cut into buckets of a monotone function of
-the sort order (for example the hour of the event time).  Neighbours are found
+the sort order (a range of the sorted rows, or the day of the event time).  Neighbours are found
 inside a bucket in parallel, and a small per-bucket summary (row count, first and
 last row) carries them across bucket borders.  The summary has one row per
 (key, bucket), so its own window is cheap even for the hottest key.
@@ -16,7 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timberline.session import materialize
+
 _B = "_bucket"
+RANGE = "_range"
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -147,34 +150,14 @@ def min_over_later(
     return joined.withColumn(out, F.least(F.col("_lmin"), F.col("_later"))).drop(_B, "_lmin", "_later")
 
 
-def split_hot_buckets(
-    df: DataFrame,
-    keys: list[str],
-    ts: str,
-    tie: str,
-    bucket_seconds: int = 86400,
-    hot_rows: int | None = 1_000_000,
-) -> tuple[DataFrame, Column]:
-    """Time buckets for rows ordered by (``ts``, ``tie``), with hot buckets split further.
-
-    Returns ``df`` with helper columns ``_tb`` / ``_hot`` and the bucket column to
-    pass to ``with_neighbours``.  A (key, bucket) with more than ``hot_rows`` rows
-    is cut by second and by the first four characters of ``tie`` (a hex
-    fingerprint), which keeps the buckets in (ts, tie) order.  Drop ``_tb`` and
-    ``_hot`` afterwards.
+def range_buckets(df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` written once in ranges of (``keys``, ``order``), with the range's number as column ``RANGE``.
+
+    Pass ``F.col(RANGE)`` to ``with_neighbours`` as its bucket.  Spark picks the borders
+    from a sample of the rows, so ranges are even however many rows one key or one
+    second has, and there are fewer pairs of key and range than keys and ranges together.
+    The rows are stored because borders drawn again after a lost executor could differ.
     """
-    out = df.withColumn("_tb", time_bucket(ts, bucket_seconds))
-    if hot_rows is None:
-        return out.withColumn("_hot", F.lit(False)), F.col("_tb")
-    hot = (
-        out.groupBy(*keys, "_tb").agg(F.count(F.lit(1)).alias("_cnt"))
-        .filter(F.col("_cnt") > hot_rows).select(*keys, "_tb", F.lit(True).alias("_hot"))
-    )
-    out = out.join(hot, [*keys, "_tb"], "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    bucket = F.struct(
-        F.col("_tb").alias("b"),
-        F.when(is_hot, F.unix_seconds(ts)).otherwise(F.lit(0)).alias("s"),
-        F.when(is_hot, F.substring(tie, 1, 4)).otherwise(F.lit("")).alias("p"),
-    )
-    return out, bucket
+    by = [F.col(c).asc_nulls_first() for c in keys + order]
+    ranged = df.repartitionByRange(*by) if partitions is None else df.repartitionByRange(partitions, *by)
+    return materialize(ranged.withColumn(RANGE, F.spark_partition_id()), "ordered")

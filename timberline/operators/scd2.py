@@ -24,9 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timberline.functions.timecols import epoch_start, minus_one_second, open_end, ts_lit
-from timberline.operators.ordered import split_hot_buckets, with_neighbours
-
-DEFAULT_BUCKET_SECONDS = 86400
+from timberline.operators.ordered import RANGE, range_buckets, with_neighbours
 
 
 def cdc_history_schema(key_type: T.DataType, attrs: list[tuple[str, T.DataType]], key: str = "order_id") -> T.StructType:
@@ -48,8 +46,7 @@ def versions_from_log(
     staged: DataFrame,
     key: str,
     attrs: list[str],
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    hot_rows: int | None = 1_000_000,
+    partitions: int | None = None,
 ) -> DataFrame:
     """History of a staged log: one version per distinct fingerprint.
 
@@ -57,11 +54,9 @@ def versions_from_log(
     ``src_name`` and ``load_dttm``.  A delete's ``deleted_dttm`` is the earliest
     load time among its copies: the load that first brought it.
 
-    Versions are ordered per key in time buckets of ``bucket_seconds``.  A
-    (key, bucket) holding more than ``hot_rows`` distinct rows (a key with a burst
-    of changes, many in the same second) is split further, by second and by the
-    first four hex digits of the fingerprint; both follow the (time, fingerprint)
-    order, so neighbours stay exact.
+    Versions are ordered in ranges of (key, time, fingerprint), ``partitions`` of them
+    or as many as the session shuffles into, so a key with a burst of changes is
+    shared by several tasks.  Rows without a key form a chain of their own.
     """
     # De-duplicate on (key, fingerprint): the shuffle spreads a hot key by fingerprint and
     # combines copies on each task first.
@@ -72,14 +67,14 @@ def versions_from_log(
         F.first("src_name").alias("src_name"),
         F.min("load_dttm").alias("load_dttm"),
     )
-    distinct, bucket = split_hot_buckets(distinct, [key], "update_dttm", "hash", bucket_seconds, hot_rows)
     linked = with_neighbours(
-        distinct,
+        range_buckets(distinct, [key], ["update_dttm", "hash"], partitions),
         keys=[key],
         order=["update_dttm", "hash"],
         carry=["update_dttm"],
-        bucket=bucket,
-    ).drop("_tb", "_hot")
+        bucket=F.col(RANGE),
+        null_safe_keys=True,
+    )
     is_delete = F.col("operation_type") == F.lit("D")
     return linked.select(
         F.col(key),
@@ -93,6 +88,32 @@ def versions_from_log(
     )
 
 
+def log_version_at(staged: DataFrame, key: str, attrs: list[str], at: dt.datetime) -> DataFrame:
+    """The versions of ``versions_from_log`` that are valid at ``at``, without building the history.
+
+    A key's version is its last row by (time, fingerprint) up to ``at``; it ends a second
+    before the first later time.  Both are plain aggregates, combined before the shuffle.
+    """
+    t = ts_lit(at)
+    # Copies of a row share all but the load time: the last field makes the earliest load win.
+    row = F.struct("update_dttm", "hash", *attrs, "operation_type", "src_name", (-F.unix_micros("load_dttm")).alias("_load"))
+    found = staged.groupBy(key).agg(
+        F.max(F.when(F.col("update_dttm") <= t, row)).alias("_v"),
+        F.min(F.when(F.col("update_dttm") > t, F.col("update_dttm"))).alias("_next"),
+    )
+    is_delete = F.col("_v.operation_type") == F.lit("D")
+    return found.filter(F.col("_v").isNotNull()).select(
+        F.col(key),
+        *[F.col(f"_v.{a}") for a in attrs],
+        F.col("_v.update_dttm").alias("valid_from_dttm"),
+        F.coalesce(minus_one_second(F.col("_next")), open_end()).alias("valid_to_dttm"),
+        is_delete.alias("deleted_flg"),
+        F.when(is_delete, F.timestamp_micros(-F.col("_v._load"))).alias("deleted_dttm"),
+        F.col("_v.src_name"),
+        F.col("_v.hash"),
+    ).filter(t <= F.col("valid_to_dttm"))
+
+
 def history_as_log(history: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Turn versions back into staged rows, keeping each delete's load time."""
     return history.select(
@@ -111,7 +132,6 @@ def merge_log_increment(
     staged: DataFrame,
     key: str,
     attrs: list[str],
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> tuple[DataFrame, DataFrame]:
     """One incremental load of a staged log into a history.
 
@@ -127,7 +147,7 @@ def merge_log_increment(
     touched = inc.select(key).distinct()
     hist_touched = history.join(touched, key, "left_semi")
     hist_untouched = history.join(touched, key, "left_anti")
-    rebuilt = versions_from_log(history_as_log(hist_touched, key, attrs).unionByName(inc), key, attrs, bucket_seconds)
+    rebuilt = versions_from_log(history_as_log(hist_touched, key, attrs).unionByName(inc), key, attrs)
     new_history = hist_untouched.unionByName(rebuilt.select(*history.columns))
 
     old = hist_touched.select(key, "hash", F.col("valid_to_dttm").alias("_old_to"))

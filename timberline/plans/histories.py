@@ -75,6 +75,12 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_history(spark, data_dir, "order_status_cdc")
 
 
+def log_versions_at(spark: SparkSession, data_dir: str, table: str, at: dt.datetime) -> DataFrame:
+    """The versions of ``log_history`` valid at ``at``, read from the log by one aggregate."""
+    staged, _ = staged_log(spark, data_dir, table, load_ts=None)
+    return scd2.log_version_at(staged, "order_id", [staging.LOG_ATTRIBUTE[table]], at).select(*HISTORY_COLUMNS[table])
+
+
 def assign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_history(spark, data_dir, "order_assign_cdc")
 
@@ -228,14 +234,14 @@ def stage_dict_snapshots(spark: SparkSession, data_dir: str, snapshot: dt.dateti
 
 def order_status_as_of(spark: SparkSession, data_dir: str, at: dt.datetime = AS_OF) -> DataFrame:
     """Each order's status version valid at ``at`` (tombstones included)."""
-    return as_of(status_history(spark, data_dir), at).select(
+    return log_versions_at(spark, data_dir, "order_status_cdc", at).select(
         "order_id", "status_id", "valid_from_dttm", "valid_to_dttm", "deleted_flg"
     )
 
 
 def order_assignment_as_of(spark: SparkSession, data_dir: str, at: dt.datetime = AS_OF) -> DataFrame:
     """Each order's assignment version valid at ``at`` (tombstones included)."""
-    return as_of(assign_history(spark, data_dir), at).select(
+    return log_versions_at(spark, data_dir, "order_assign_cdc", at).select(
         "order_id", "employee_id", "valid_from_dttm", "valid_to_dttm", "deleted_flg"
     )
 

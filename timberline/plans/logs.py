@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from timberline.functions.fingerprint import row_hash
 from timberline.functions.timecols import open_end, seconds_between, ts_lit, utc_date
 from timberline.operators import cdc
-from timberline.operators.ordered import min_over_later, split_hot_buckets, time_bucket, with_neighbours
+from timberline.operators.ordered import RANGE, min_over_later, range_buckets, time_bucket, with_neighbours
 from timberline.plans.histories import (
     _LOG_HASH, AS_OF, STATUS_DICT_GAP, STATUS_HISTORY_CTE, latest_snapshot, run_folder, status_history, write_counted,
 )
@@ -184,10 +184,10 @@ def daily_orders_approx_distinct(spark: SparkSession, data_dir: str, rsd: float
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive status versions with the same status and delete flag, as single spans."""
-    h, bucket = split_hot_buckets(status_history(spark, data_dir), ["order_id"], "valid_from_dttm", "hash")
+    h = range_buckets(status_history(spark, data_dir), ["order_id"], ["valid_from_dttm", "hash"])
     v = with_neighbours(
         h, ["order_id"], ["valid_from_dttm", "hash"], carry=["status_id", "deleted_flg", "valid_to_dttm"],
-        bucket=bucket, next_prefix=None, prev_prefix="_p_", position="_pos",
+        bucket=F.col(RANGE), next_prefix=None, prev_prefix="_p_", position="_pos",
     )
     starts = v.filter(
         (F.col("_pos") == 1)

@@ -22,7 +22,7 @@ from timberline.operators.calendars import days_between
 from timberline.operators.temporal import as_of, bucketed_overlap_join, expand_days, overlaps
 from timberline.plans.histories import (
     AS_OF, ASSIGN_HISTORY_CTE, EMPLOYEE_HISTORY_CTE, STATUS_DICT_HISTORY_CTE, STATUS_HISTORY_CTE,
-    assign_history, employee_history, run_folder, status_dict_history, status_history, write_counted,
+    assign_history, employee_history, log_versions_at, run_folder, status_dict_history, status_history, write_counted,
 )
 from timberline.session import materialize
 
@@ -154,7 +154,13 @@ def build_actual_order_state_direct(h: dict[str, DataFrame], at: dt.datetime = A
 
 def actual_order_state_direct(spark: SparkSession, data_dir: str, at: dt.datetime = AS_OF) -> DataFrame:
     """Current order state straight from the four histories sliced at ``at``."""
-    return _replace_mart(spark, build_actual_order_state_direct(histories(spark, data_dir), at), "actual_order_state_direct")
+    h = {
+        "st": _prefixed(log_versions_at(spark, data_dir, "order_status_cdc", at), "st_"),
+        "asg": _prefixed(log_versions_at(spark, data_dir, "order_assign_cdc", at), "asg_"),
+        "sd": _prefixed(status_dict_history(spark, data_dir), "sd_"),
+        "ed": _prefixed(employee_history(spark, data_dir), "ed_"),
+    }
+    return _replace_mart(spark, build_actual_order_state_direct(h, at), "actual_order_state_direct")
 
 
 def _rounded_mean(total: Column, n: Column) -> Column:
@@ -347,13 +353,13 @@ def build_daily_activity_base(h: dict[str, DataFrame], first_day: dt.date = CAL_
     for i, m in enumerate(modes):
         mm = m.select(F.col("date_id").alias(f"_d{i}"), *[c for c in m.columns if c != "date_id"])
         day_modes = day_modes.join(mm, F.col("_d").eqNullSafe(F.col(f"_d{i}")), "left").drop(f"_d{i}")
-    # Carry-over flags over the order's rows of the day (the NULL day included): one
-    # window, so the base is shuffled once instead of aggregated and joined back.
-    day_order = Window.partitionBy("date_id", "order_id")
-    out = base.withColumns({
-        "is_ord_from_past": F.bool_or(F.col("valid_from_dttm").isNull()).over(day_order),
-        "is_ord_from_feat": F.bool_or(F.col("valid_to_dttm").isNull()).over(day_order),
-    })
+    # Carry-over flags over the order's rows of the day, NULL for versions on no day.  Joined
+    # back rather than taken in a window: Spark can split a join where one order fills a day.
+    flags = base.groupBy("date_id", "order_id").agg(
+        F.bool_or(F.col("valid_from_dttm").isNull()).alias("is_ord_from_past"),
+        F.bool_or(F.col("valid_to_dttm").isNull()).alias("is_ord_from_feat"),
+    )
+    out = base.join(flags, ["date_id", "order_id"], "left").select(*base.columns, "is_ord_from_past", "is_ord_from_feat")
     return out.join(F.broadcast(day_modes), out["date_id"].eqNullSafe(F.col("_d")), "left").drop("_d")
 
 
@@ -437,8 +443,8 @@ def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_open_orders(spark: SparkSession, data_dir: str, at: dt.datetime = AS_OF) -> DataFrame:
     """Per employee: assigned orders that are neither closed nor deleted at ``at``."""
-    asg = as_of(assign_history(spark, data_dir), at).filter(~F.col("deleted_flg") & F.col("employee_id").isNotNull())
-    st = as_of(status_history(spark, data_dir), at).filter(
+    asg = log_versions_at(spark, data_dir, "order_assign_cdc", at).filter(~F.col("deleted_flg") & F.col("employee_id").isNotNull())
+    st = log_versions_at(spark, data_dir, "order_status_cdc", at).filter(
         ~F.col("deleted_flg") & ~F.col("status_id").eqNullSafe(F.lit(CLOSED_STATUS))
     )
     j = asg.select("order_id", "employee_id").join(st.select("order_id"), "order_id")
@@ -672,8 +678,8 @@ DAILY_ACTIVITY_BASE_CTE = f"""{_ALL}, days AS ({_DAYS}), st_sd AS (
 {_mode_sql('end_int', 'most_freq_end_int', latest_to=True, skip_null=True).replace('FROM base ', 'FROM base2 ')},
 daily_activity_base AS (
     SELECT b.*,
-           bool_or(b.valid_from_dttm IS NULL) OVER (PARTITION BY b.date_id, b.order_id) AS is_ord_from_past,
-           bool_or(b.valid_to_dttm IS NULL) OVER (PARTITION BY b.date_id, b.order_id) AS is_ord_from_feat,
+           CASE WHEN b.date_id IS NOT NULL THEN bool_or(b.valid_from_dttm IS NULL) OVER (PARTITION BY b.date_id, b.order_id) END AS is_ord_from_past,
+           CASE WHEN b.date_id IS NOT NULL THEN bool_or(b.valid_to_dttm IS NULL) OVER (PARTITION BY b.date_id, b.order_id) END AS is_ord_from_feat,
            e.most_active_emp, s.most_active_sts, n.most_freq_sts_nm, a.most_active_age_group,
            fs.most_freq_start_int, fe.most_freq_end_int
     FROM base2 b
