@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, spark_rows
 from timberline.operators.ordered import RANGE, range_buckets
-from timberline.operators.scd2 import versions_from_log
+from timberline.operators.scd2 import merge_log_increment, versions_from_log
 from timberline.operators.temporal import as_of
 from timberline.plans import histories as H
 
@@ -76,6 +76,8 @@ def test_rows_without_a_key_stay_in_the_history(spark):
     history = versions_from_log(rows, "order_id", ["status_id"])
     assert history.filter("order_id IS NULL").count() == 2
     assert history.filter("year(valid_to_dttm) = 2999").count() == 2
+    replayed, counters = merge_log_increment(history, rows, "order_id", ["status_id"])
+    assert spark_rows(replayed) == spark_rows(history) and counters.first()["increment"] == 0
 
 
 def test_a_key_with_most_rows_in_one_second_is_spread_over_even_ranges(spark):

@@ -143,15 +143,17 @@ def merge_log_increment(
     ``open_removed`` the same old rows removed, ``increment_added`` new versions.
     """
     staged_cols = [key, *attrs, "operation_type", "update_dttm", "hash", "src_name", "load_dttm"]
-    inc = staged.select(*staged_cols).join(history.select(key, "hash"), [key, "hash"], "left_anti")
-    touched = inc.select(key).distinct()
-    hist_touched = history.join(touched, key, "left_semi")
-    hist_untouched = history.join(touched, key, "left_anti")
+    # The fingerprint covers the key, so it identifies a row alone, also one without a key.
+    inc = staged.select(*staged_cols).join(history.select("hash"), "hash", "left_anti").select(*staged_cols)
+    touched = inc.select(F.col(key).alias("_touched")).distinct()
+    is_touched = F.col(key).eqNullSafe(F.col("_touched"))
+    hist_touched = history.join(touched, is_touched, "left_semi")
+    hist_untouched = history.join(touched, is_touched, "left_anti")
     rebuilt = versions_from_log(history_as_log(hist_touched, key, attrs).unionByName(inc), key, attrs)
     new_history = hist_untouched.unionByName(rebuilt.select(*history.columns))
 
-    old = hist_touched.select(key, "hash", F.col("valid_to_dttm").alias("_old_to"))
-    moved = rebuilt.join(old, [key, "hash"], "inner").filter(~F.col("valid_to_dttm").eqNullSafe(F.col("_old_to")))
+    old = hist_touched.select("hash", F.col("valid_to_dttm").alias("_old_to"))
+    moved = rebuilt.join(old, "hash", "inner").filter(~F.col("valid_to_dttm").eqNullSafe(F.col("_old_to")))
     n_inc = inc.select(key, "hash").distinct().agg(F.count(F.lit(1)).alias("increment"))
     n_moved = moved.agg(F.count(F.lit(1)).alias("closed_added"))
     counters = n_inc.crossJoin(n_moved).select(
@@ -160,15 +162,15 @@ def merge_log_increment(
     return new_history, counters
 
 
-def log_merge_counters(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+def log_merge_counters(before: DataFrame, after: DataFrame) -> DataFrame:
     """Merge counters of one load from the history before and after it.
 
     ``increment`` = versions whose fingerprint is new; ``closed_added`` = kept
     versions whose end moved (rewritten as closed copies); ``open_removed`` = the
     replaced originals, the same number; ``increment_added`` = ``increment``.
     """
-    b = before.select(key, "hash", F.col("valid_to_dttm").alias("_old_to"))
-    j = after.select(key, "hash", "valid_to_dttm").join(b, [key, "hash"], "left")
+    b = before.select("hash", F.col("valid_to_dttm").alias("_old_to"))
+    j = after.select("hash", "valid_to_dttm").join(b, "hash", "left")
     return j.agg(
         F.count(F.when(F.col("_old_to").isNull(), 1)).alias("increment"),
         F.count(F.when(F.col("_old_to").isNotNull() & (F.col("_old_to") != F.col("valid_to_dttm")), 1)).alias("closed_added"),

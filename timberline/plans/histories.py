@@ -178,7 +178,7 @@ def _merge_log_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = versioned.write_version(merged.select(*HISTORY_COLUMNS[table]), history_dir)
     written = spark.read.schema(schema).parquet(path)
     # Counters from the two stored versions: a cheap diff instead of re-running the merge.
-    counters = scd2.log_merge_counters(current, written, "order_id")
+    counters = scd2.log_merge_counters(current, written)
     counters.withColumn("version", F.lit(path)).write.mode("append").parquet(f"{folder}/merge_counters")
     return written
 

@@ -78,7 +78,7 @@ def history_stream(
         merged, _ = scd2.merge_log_increment(current, staged, "order_id", [attr])
         path = versioned.write_version(merged.select(*HISTORY_COLUMNS[table]), hdir)
         written = batch.sparkSession.read.schema(schema).parquet(path)
-        scd2.log_merge_counters(current, written, "order_id").withColumn("batch_id", F.lit(batch_id)).write.mode(
+        scd2.log_merge_counters(current, written).withColumn("batch_id", F.lit(batch_id)).write.mode(
             "overwrite"
         ).parquet(f"{target}/merge_counters/batch={batch_id}")
 
