@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,31 +20,45 @@ from timberline.llm.text import read_table, row_slices, tokenizer_file, utf8
 VOCABULARY = "word_bpe_49k.json"
 
 
+#: Latin and Cyrillic letters, with or without other ASCII marks behind them (but no apostrophe).
+SPELLED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿА-яЁё]+)([!-&(-/:-@\[-`{-~]*)")
+#: The vocabulary writes a byte as the character of that number, or, if that can't be printed, as one from 256 on.
+HIDDEN = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class WordIds(dict):
     """Token ids (little-endian, 32 bits each) of strings without ASCII white space, each encoded once.
 
     The vocabulary ignores case and ends a token at white space and between letters and
-    punctuation, so a text's ids are those of its parts.  The store is emptied when it
-    holds ``most`` strings.
+    punctuation, so a text's ids are those of its parts.  Small letters alone are one part
+    and go straight to the vocabulary's merges.  The store is emptied when it holds
+    ``most`` strings.
     """
 
     def __init__(self, vocabulary: bytes, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer, self.most = Tokenizer.from_buffer(vocabulary), most
+        self.merges = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        letters = word.rstrip(b".,;:!?")
-        plain = letters.lower()
-        if plain != word and letters.decode().lower().isalpha():
-            ids = self[plain] + self[word[len(letters) :]] if len(letters) < len(word) else self[plain]
+        text = word.decode()
+        spelled = SPELLED.fullmatch(text)
+        if not spelled:
+            ids = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif (small := spelled[1].lower()) == text:
+            ids = self._packed([token.id for token in self.merges.tokenize(word.decode("latin-1").translate(HIDDEN))])
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self[small.encode()] + (self[spelled[2].encode()] if spelled[2] else b"")
         if len(word) < 100:
             self[word] = ids
         return ids
 
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def _word_ids(vocabulary: bytes) -> WordIds:
