@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import sentencepiece
@@ -85,6 +86,17 @@ def test_packing_keeps_every_token_in_order(spark, documents, odd_texts):
     assert packing.pack_documents(documents.limit(0), vocabulary).count() == 0
 
 
+def test_token_ids_of_parts_are_those_of_the_whole_text():
+    vocabulary, draw = tokenizer_file(packing.VOCABULARY), random.Random(5)
+    library, ids = Tokenizer.from_buffer(vocabulary), packing.WordIds(vocabulary, most=500)
+    for _ in range(5000):
+        # Made-up strings of letters, marks, digits and characters that normalising or lower-casing changes.
+        text = "".join(draw.choices("abzAZéÉßÿ×÷яЯё'’.,-_*$<|>^`[{@!019 \u0308\u0301\u0344İσςΣ\xa0\xad中\x85\t\n", k=draw.randint(0, 9)))
+        text += draw.choice(["", "", "", "'s", "DON'T", "<|endoftext|>"])
+        want = np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert b"".join(map(ids.__getitem__, text.encode().split())) == want, text
+
+
 def test_fingerprints_follow_edits(spark, documents, odd_texts):
     text = odd_texts[0][1]
     near, far = text[:-200] + "X" + text[-200:], text[::-1]
