@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from row_comparison import assert_same_rows, duck
 from timberline.functions import identifiers as idn
 from timberline.plans import accounts as A
 

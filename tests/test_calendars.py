@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from row_comparison import assert_same_rows, duck
 from timberline.operators.calendars import date_dimension, days_between, fill_series
 from timberline.plans import calendars as C
 from timberline.plans import dimensions as D

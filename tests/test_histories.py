@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, spark_rows
+from row_comparison import assert_same_rows, duck, spark_rows
 from timberline.operators.ordered import RANGE, range_buckets
 from timberline.operators.scd2 import merge_log_increment, versions_from_log
 from timberline.operators.temporal import as_of

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from row_comparison import assert_same_rows, duck
 from timberline.plans import logs as L
 
 CASES = [

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from row_comparison import spark_rows
 from timberline.operators import cdc, scd2
 from timberline.plans import histories as H
 from timberline.sources.tables import read_table

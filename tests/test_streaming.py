@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, spark_rows
+from row_comparison import assert_same_rows, duck, spark_rows
 from timberline.plans import histories as H
 from timberline.plans import logs as L
 from timberline.plans import exchange as X
