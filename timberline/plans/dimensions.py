@@ -31,13 +31,17 @@ def half_open_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTERPARTY_AS_OF_SQL = """SELECT * FROM counterparty_versions
 WHERE effective_from_date <= DATE '2020-01-01' AND DATE '2020-01-01' < effective_to_date"""
 
-HALF_OPEN_CONTINUITY_SQL = """WITH m AS (
-    SELECT *,
+HALF_OPEN_CONTINUITY_SQL = """WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY pk_field_1, pk_field_2
+        ORDER BY effective_from_date NULLS FIRST, effective_to_date NULLS FIRST, counterparty_name NULLS FIRST) AS place
+    FROM counterparty_versions
+), m AS (
+    SELECT * EXCLUDE (place),
         lead(effective_from_date, 1, DATE '2999-12-31') OVER (PARTITION BY pk_field_1, pk_field_2
-            ORDER BY effective_from_date NULLS FIRST, effective_to_date NULLS FIRST, counterparty_name NULLS FIRST) AS next_eff_from,
+            ORDER BY place) AS next_eff_from,
         lag(effective_to_date, 1, DATE '1900-01-01') OVER (PARTITION BY pk_field_1, pk_field_2
-            ORDER BY effective_to_date NULLS FIRST, effective_from_date NULLS FIRST, counterparty_name NULLS FIRST) AS prev_eff_to
-    FROM counterparty_versions
+            ORDER BY effective_to_date NULLS FIRST, effective_from_date NULLS FIRST, place) AS prev_eff_to
+    FROM placed
 )
 SELECT * FROM m
 WHERE NOT (effective_from_date = DATE '1900-01-01' AND effective_to_date = DATE '2999-12-31')
