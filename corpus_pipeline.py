@@ -24,13 +24,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest doc_id.
+    """Keep one row of each near-duplicate group: the one with the smallest doc_id.
 
-    Of repeated rows with that doc_id one stays; a group without any doc_id keeps one row.
+    Among rows with that doc_id, or if no row of the group has one, the text with the
+    smallest SHA-256 stays.  A null text counts as empty.
     """
-    groups = simhash_dedup.near_duplicate_groups(docs, Scratch(spark, "simhash"))
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, docs.doc_id.eqNullSafe(first.doc_id), "left_semi")
+    mark = F.sha2(F.coalesce("text", F.lit("")), 256).alias("mark")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", mark)
+    groups = simhash_dedup.near_duplicate_groups(docs.select("doc_id", "text", mark), Scratch(spark, "simhash"), carried=("mark",))
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "mark")
+    first = groups.groupBy("root").agg(F.min(order).alias("first")).select("first.doc_id", "first.mark")
+    same = rows.doc_id.eqNullSafe(first.doc_id) & (rows.mark == first.mark)
+    return rows.dropDuplicates(["doc_id", "mark"]).join(first, same, "left_semi").select("document.*")
 
 
 def without_earlier_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

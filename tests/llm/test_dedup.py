@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from timberline.llm import simhash_dedup, substring_dedup, suffix_dedup
 from timberline.llm.components import connected_components
 from timberline.llm.scratch import Scratch
@@ -75,6 +76,16 @@ def test_simhash_groups_equal_brute_force(spark, documents, odd_texts):
     assert sorted((str(r.doc_id), r.fingerprint % 2**64, r.component_id) for r in found) == want
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # Invented texts; ids are missing or stand for several texts.
+    a, b, c, d = (" ".join(f"{name}{k * k}" for k in range(80)) for name in "abcd")
+    rows = [(None, a), (None, a), (None, b), (5, c), (5, d), (5, d), (7, d), (None, c), (2, b)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, mark string")
+    found = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in found.collect()) == sorted([("None", a), ("2", b), ("5", c), ("5", d)])
+
+
 def test_fuzzy_keys_meet_at_three_bits():
     draw = np.random.default_rng(5)
     own = draw.integers(0, 2**63, 500, dtype=np.uint64)

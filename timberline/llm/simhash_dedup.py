@@ -102,17 +102,21 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def near_duplicate_groups(documents: DataFrame, scratch: Scratch, words: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, scratch: Scratch, words: int = 3, most_bits: int = MOST_BITS, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Group ``documents`` (doc_id, text) whose fingerprints differ in ``most_bits`` bits or fewer.
 
-    Returns doc_id, fingerprint (long) and component_id for every row: the smallest
-    doc_id that can be reached over such links.  Equal fingerprints are one node, so the
+    Returns doc_id, fingerprint (long), component_id and root for every row, and the
+    ``carried`` columns as they were: component_id is the smallest doc_id that can be
+    reached over such links (null if none has one), root the smallest fingerprint, which
+    tells groups apart whatever their ids.  Equal fingerprints are one node, so the
     number of copies of a text does not matter.  Texts without words share fingerprint
     0 and are linked like any other.  ``most_bits`` can be 3 at most.
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"fuzzy keys find differences of up to {MOST_BITS} bits")
-    marked = scratch.keep("fingerprints", documents.select("doc_id", simhash(F.col("text"), words).alias("fingerprint")))
+    marked = scratch.keep("fingerprints", documents.select("doc_id", *carried, simhash(F.col("text"), words).alias("fingerprint")))
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +134,8 @@ def near_duplicate_groups(documents: DataFrame, scratch: Scratch, words: int = 3
     groups = connected_components(links, scratch)
     labelled = nodes.join(groups, nodes.fingerprint == groups.a, "left").select("fingerprint", "first_id", F.coalesce("b", "fingerprint").alias("root"))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    known = labelled.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    known = labelled.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return marked.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id", "root", *carried)
 
 
 def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
