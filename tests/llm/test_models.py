@@ -38,6 +38,15 @@ def test_models_on_odd_and_unlabelled_rows(spark, documents):
     assert all((r.lang == "xx") == any(c.isalpha() for c in r.text or "") for r in found)
 
 
+def test_every_labelled_language_is_learnt(spark):
+    # Invented languages: a few very long texts each, or many short ones beside one that is copied often.
+    rows = [(f"long-{n}", f"{chr(97 + n)}{k} " * 20_000) for n in range(12) for k in range(3)]
+    rows += [(f"short-{n}", f"{chr(97 + n)}{k} word") for n in range(12) for k in range(5)]
+    rows += [(f"short-{n}", f"{chr(97 + n)} copied " * 50) for n in range(12) for _ in range(500)]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "lang string, text string"), characters=1000)
+    assert model.languages == sorted({lang for lang, _ in rows})
+
+
 def test_trees_learn_a_rule():
     x = np.random.default_rng(1).random((2000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)

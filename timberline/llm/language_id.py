@@ -8,6 +8,7 @@ language needs the fewest phrases.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,27 +69,37 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 def train_language_model(labelled: DataFrame, characters: int = 30_000, most_letters: int = 60) -> LanguageModel:
     """Build the automata from ``labelled`` (text, lang).
 
-    Each language gives about ``characters`` of sample text: whole texts chosen by
-    their hash, the last one cut at the limit.  The ``most_letters`` most frequent
-    letters keep their identity; the others share two classes with the non-letters.
+    Each language gives up to ``characters`` of sample text, from its different texts with
+    the smallest hashes.  A text gives its beginning: an eighth of the sample at most, or
+    an equal share of it if the language has fewer than eight texts.  So every language
+    with a text that is not empty is learnt.  The ``most_letters`` most frequent letters
+    keep their identity; the others share two classes with the non-letters.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
-    sizes = {r["lang"]: r["size"] for r in labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("size")).collect()}
-    if not sizes:
+    drawn = F.pmod(F.xxhash64(F.lit("language"), F.col("text")), F.lit(BUCKETS)).alias("drawn")
+    labelled = labelled.where("text <> '' and lang is not null").select("lang", "text", drawn)
+    share = max(500, characters // 8)
+    different = labelled.groupBy("lang", "drawn").agg(F.max(F.least(F.length("text"), F.lit(share))).alias("size"))
+    by_bits = different.groupBy("lang", F.length(F.bin("drawn")).alias("bits")).agg(F.sum("size").alias("size")).collect()
+    if not by_bits:
         return LanguageModel([], np.zeros(0, np.int32), 3, np.zeros(3, np.int32), np.zeros(0, np.int32), np.zeros(0))
-    share = F.create_map(*[F.lit(x) for k, v in sizes.items() for x in (k, min(BUCKETS, int(BUCKETS * 12 * characters / max(v, 1))))])
-    drawn = F.pmod(F.xxhash64(F.lit("language"), F.col("text")), F.lit(BUCKETS))
+    # Hashes of one more bit are twice as many: the fewest bits that fill a sample leave little to collect.
+    held, below = dict.fromkeys(sorted({r["lang"] for r in by_bits}), 0), {}
+    for r in sorted(by_bits, key=lambda r: r["bits"]):
+        if held[r["lang"]] < characters:
+            held[r["lang"]] += r["size"]
+            below[r["lang"]] = 1 << r["bits"]
+    limit = F.create_map(*[F.lit(x) for pair in below.items() for x in pair])
     rows = (
-        labelled.where(drawn < share[F.col("lang")])
-        .select("lang", F.substring("text", 1, characters).alias("text"), drawn.alias("drawn")).distinct()
+        labelled.where(F.col("drawn") < limit[F.col("lang")])
+        .select("lang", F.substring("text", 1, characters).alias("text"), "drawn").distinct()
         .orderBy("lang", "drawn", "text").toArrow()
     )
-    samples: dict[str, list[str]] = {lang: [] for lang in sorted(sizes)}
+    texts = Counter(rows["lang"].to_pylist())
+    samples: dict[str, list[str]] = {lang: [] for lang in held}
     for lang, text in zip(rows["lang"].to_pylist(), pc.utf8_lower(rows["text"]).to_pylist()):
         room = characters - sum(map(len, samples[lang]))
-        if room > 0 and text:
-            samples[lang].append(text[: min(room, max(500, characters // 8))])
-    samples = {k: v for k, v in samples.items() if v}
+        if room > 0:
+            samples[lang].append(text[: min(room, max(share, characters // texts[lang]))])
     codes = np.frombuffer("".join(t for v in samples.values() for t in v).encode("utf-32-le"), np.uint32)
     found, counts = np.unique(codes, return_counts=True)
     keep = sorted((-n, c) for n, c in zip(counts.tolist(), found.tolist()) if chr(c).isalpha())[:most_letters]
