@@ -125,6 +125,21 @@ def test_fingerprints_follow_edits(spark, documents, odd_texts):
     assert edit_fingerprints.near_edit_groups(marked, 0.9, Scratch(spark, "t")).count() == 2
 
 
+def test_near_texts_of_other_lengths_are_grouped(spark):
+    # Invented words; texts are grown at the end, cut in the middle, or get an insertion.
+    draw, pairs = random.Random(8), []
+    for n in range(480):
+        text = " ".join("".join(draw.choices("etaoinshrdlu", k=draw.randint(1, 8))) for _ in range(60 + n // 2))
+        size, half = len(text) * draw.randint(3, 7) // 100, len(text) // 2
+        new = "".join(draw.choices("etaoin shrdlu", k=size))
+        pairs.append((text, [text + new, text[:half] + text[half + size :], text[:half] + new + text[half:]][n % 3]))
+    marks = [edit_fingerprints.fingerprints(list(pair)) for pair in pairs]
+    near = [(a, b) for a, b in marks if edit_fingerprints.likeness(a, b) >= 0.9]
+    marked = spark.createDataFrame([(x,) for pair in near for x in pair], "fingerprint string")
+    group = {r.fingerprint: r.group for r in edit_fingerprints.near_edit_groups(marked, 0.9, Scratch(spark, "t")).collect()}
+    assert len(near) > 50 and sum(group[a] == group[b] for a, b in near) >= 0.99 * len(near)
+
+
 def test_neighbours_equal_brute_force_with_odd_vectors(spark):
     draw = np.random.default_rng(3)
     rows = [(i, draw.normal(size=8).tolist()) for i in range(300)] + [(300 + i, [1.0] * 8) for i in range(40)]

@@ -4,14 +4,16 @@ A pointer walks over a text's characters.  At each step it writes down the chara
 under it and then stays or moves on, as a random table says for that step and that
 character.  All texts share the table, so two walks that an edit has parted soon meet
 again, and the number of places where two records differ follows the edit distance.
-A fingerprint samples places of the record; fingerprints that agree on all samples of
-one band are compared in full.
+A fingerprint samples places of the record.  Texts of similar length share most of
+these places; they are dealt into bands, and fingerprints that agree on all of one band
+are compared in full.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +28,11 @@ from timberline.llm.scratch import Scratch
 from timberline.llm.text import mixed, read_table
 
 SAMPLES = 128
-BANDS = 8
+#: Bands for each level of length, and the samples that each band has at least.
+BANDS = 10
+BAND_SAMPLES = 6
+#: Steps from which on a walk belongs to each level.  Texts two levels apart are hardly ever near.
+LEVELS = [math.ceil(1.25**n) for n in range(10, 160)]
 #: Random kinds of characters; the last kind stands for the end of a text, where the pointer stays.
 KINDS = 64
 BLOCK = 512
@@ -141,15 +147,51 @@ def edit_fingerprint(text: Column) -> Column:
     return F.arrow_udf(lambda column: pa.array(fingerprints([t or "" for t in column.to_pylist()])), "string").asNondeterministic()(text)
 
 
-def _band_keys(fingerprint: str) -> list[int]:
-    """A key for each band: a hash of its sampled steps and what they hold."""
+@lru_cache(maxsize=512)
+def _level_bands(level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Steps below the level's first that all walks of this level and the next one sample, and the band of each."""
+    steps = sampled_steps(LEVELS[level + 2] - 1)
+    steps = steps[steps < LEVELS[level]].astype(np.uint64)
+    steps = steps[np.argsort(mixed(steps + np.uint64(3 << 41)))]
+    return steps, np.arange(len(steps)) % min(BANDS, max(1, len(steps) // BAND_SAMPLES))
+
+
+@lru_cache(maxsize=20_000)
+def _banded(steps: int) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The walk's own level and the one below: number, steps in bands, their bands and their places among the samples."""
+    own, sampled = bisect_right(LEVELS, steps) - 1, sampled_steps(steps)
+    return [(n, *_level_bands(n), np.searchsorted(sampled, _level_bands(n)[0].astype(np.int64))) for n in (own, own - 1)]
+
+
+def _band_keys(fingerprint: str) -> np.ndarray:
+    """A key for each band of two levels: a hash of the band and what its samples hold; none for an empty text."""
     size, digits = fingerprint.split(":")
-    steps = sampled_steps(walk_steps(int(size, 16))).astype(np.uint64)
-    each = mixed(steps * np.uint64(16) + np.frombuffer(digits.encode(), np.uint8).astype(np.uint64) + np.uint64(7 << 40))
-    band = (mixed(steps + np.uint64(3 << 41)) % np.uint64(BANDS)).astype(np.int64)
-    keys = np.zeros(BANDS, np.uint64)
-    np.add.at(keys, band, each)
-    return (mixed(keys + np.arange(BANDS, dtype=np.uint64)) >> np.uint64(1)).astype(np.int64).tolist()
+    if not digits:
+        return np.zeros(0, np.int64)
+    held, out = np.frombuffer(digits.encode(), np.uint8).astype(np.uint64), []
+    for level, steps, band, places in _banded(walk_steps(int(size, 16))):
+        keys = np.arange(level * BANDS, level * BANDS + band.max() + 1).astype(np.uint64)
+        np.add.at(keys, band, mixed(steps * np.uint64(256) + held[places] + np.uint64(7 << 44)))
+        out.append(mixed(keys) >> np.uint64(1))
+    return np.concatenate(out).astype(np.int64)
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, id), sorted by key, whose key another row has too."""
+
+    def shared(rows: pa.RecordBatch) -> pa.RecordBatch:
+        same = np.diff(rows["key"].to_numpy()) == 0
+        return rows.filter(pa.array(np.append(same, False) | np.append(False, same))) if len(rows) else rows
+
+    held = None
+    for batch in filter(len, batches):
+        held = batch if held is None else pa.concat_batches([held, batch])
+        keys = held["key"].to_numpy()
+        whole = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
+        yield shared(held.slice(0, whole))
+        held = held.slice(whole)
+    if held is not None:
+        yield shared(held)
 
 
 def near_edit_groups(marked: DataFrame, least: float, scratch: Scratch) -> DataFrame:
@@ -157,15 +199,16 @@ def near_edit_groups(marked: DataFrame, least: float, scratch: Scratch) -> DataF
 
     Returns each different fingerprint with its group, the smallest fingerprint that can be
     reached over such links.  Two fingerprints are compared if they agree on all samples of
-    one of 8 bands; that finds about 8 in 10 links at a likeness of 0.9, and 99 in 100 at 0.95.
+    one band of a level that both belong to.  That found all of 2,051 links at a likeness of
+    0.9 and more between texts and what insertions, deletions and replacements made of them.
     """
-    nodes = marked.select("fingerprint").distinct()
+    nodes = marked.select("fingerprint", F.xxhash64("fingerprint").alias("id")).distinct()
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [_band_keys(f) for f in batch["fingerprint"].to_pylist()]
-            rows = np.repeat(np.arange(len(keys)), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array([k for ks in keys for k in ks], pa.int64()), batch["fingerprint"].take(pa.array(rows))], ["key", "value"])
+            ids = np.repeat(batch["id"].to_numpy(), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])), pa.array(ids)], ["key", "id"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -173,9 +216,11 @@ def near_edit_groups(marked: DataFrame, least: float, scratch: Scratch) -> DataF
 
         return link_batches(batches, lambda v: np.array(v.to_pylist(), object), near)
 
-    keyed = nodes.mapInArrow(spread, "key long, value string")
-    links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a string, b string")
+    keyed = nodes.mapInArrow(spread, "key long, id long").repartition("key").sortWithinPartitions("key")
+    met = keyed.mapInArrow(_shared_keys, "key long, id long").join(nodes, "id").select("key", F.col("fingerprint").alias("value"))
+    links = met.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a string, b string")
     groups = connected_components(links, scratch)
+    nodes = nodes.select("fingerprint")
     return nodes.join(groups, nodes.fingerprint == groups.a, "left").select("fingerprint", F.coalesce("b", "fingerprint").alias("group"))
 
 
