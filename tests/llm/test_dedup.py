@@ -32,6 +32,13 @@ def test_repeated_passages_equal_brute_force(spark, documents, odd_texts):
     assert all(sum(s.past - s.first for s in r.spans) == r.n_removed for r in found)
 
 
+def test_copies_of_a_row_share_their_repeated_windows(spark):
+    text = " ".join(f"w{k}" for k in range(50))
+    rows = spark.createDataFrame([(7, text)] * 200 + [(8, "other words")], "key long, text string").coalesce(1)
+    found = substring_dedup.repeated_windows(rows, 35).collect()
+    assert sorted((r.key, r.place) for r in found) == [(7, k) for k in range(16)]
+
+
 def test_earlier_strings_equal_brute_force(spark, documents, odd_texts):
     last = 1 << 63
     first: dict[bytes, int] = {}

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +43,13 @@ def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
 
     Every window is hashed and counted.  A slice of a task's text sends each different
     hash once, however often it occurs there: its own repeats are known already, and go
-    to any bucket.  So no bucket grows with the copies of one passage.
+    to any bucket, those of rows with the same key once.  So no bucket grows with the
+    copies of one passage or row.
     """
     buckets = bucket_count(documents)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = TaskContext.get().partitionId() << 32
         for batch in batches:
             data, offsets = utf8(batch["text"])
             keys = batch["key"].to_numpy()
@@ -55,7 +58,11 @@ def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
                 repeated, first = _repeated(hashes)
                 facts = {"key": keys[a:b]}
                 yield packed(bucket_of(hashes[first], buckets), row[first], facts, {"hash": hashes[first], "place": place[first]})
-                known = np.full(repeated.sum(), keys[a] % buckets, np.int32)
+                one_of_each = np.zeros(b - a, bool)
+                one_of_each[np.unique(keys[a:b], return_index=True)[1]] = True
+                repeated &= one_of_each[row]
+                turn += 1
+                known = np.repeat(bucket_of(np.array([turn], np.uint64), buckets), repeated.sum())
                 yield packed(known, row[repeated], facts, {"hash": np.zeros(len(known), np.uint64), "place": place[repeated]})
 
     def count(rows: pa.Table) -> pa.Table:
@@ -78,7 +85,7 @@ def remove_repeated_passages(documents: DataFrame, width: int, scratch: Scratch)
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     places = scratch.keep("places", repeated_windows(keyed, width))
-    marks = places.groupBy("key").agg(F.collect_list("place").alias("places"))
+    marks = places.groupBy("key").agg(F.collect_set("place").alias("places"))
 
     def cut(text: pa.Array, places: pa.Array) -> pa.Array:
         words, removed, spans, kept = [], [], [], []
