@@ -11,7 +11,11 @@ from timberline.llm.text import read_table, tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones are written in; texts without letters go."""
+    """Drop documents without any letter, and all documents if none has a labelled language.
+
+    Any other text counts as written in the nearest labelled language, so one in an
+    unknown language stays.
+    """
     model = language_id.train_language_model(docs)
     lang = language_id.detect_language(F.col("text"), model)["lang"]
     return docs.where(lang != language_id.UNKNOWN)
