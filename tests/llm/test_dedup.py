@@ -58,6 +58,16 @@ def test_earlier_strings_equal_brute_force(spark, documents, odd_texts):
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(want)
 
 
+def test_copies_of_a_row_share_their_anchors(spark):
+    text, sizes = " ".join(f"w{k}" for k in range(200)), []
+    for copies in (1, 100):
+        scratch = Scratch(spark, "t")
+        rows = spark.createDataFrame([(1, text + " end")] + [(2, text)] * copies, "doc_id long, text string")
+        assert suffix_dedup.cut_earlier_strings(rows, scratch).where("length(cut.kept) = 0").count() == copies
+        sizes.append(sum(len(r.places) for r in spark.read.parquet(f"{scratch.folder}/anchors").collect()) // 4)
+    assert sizes[0] == sizes[1]
+
+
 def test_suffixes_with_long_ties_are_sorted():
     text = np.concatenate([np.tile(np.frombuffer(b"abcab", np.uint8), 60), np.frombuffer(b"zzz", np.uint8), np.zeros(150, np.uint8)])
     starts = np.arange(303)
