@@ -12,18 +12,19 @@ block of documents, and a document is the row of its units.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from timberline.llm.scratch import Scratch
 from timberline.llm.text import read_table, row_slices, tokenizer_file, utf8
@@ -32,6 +33,8 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A block ends with the document that brings it to so many units.
 BLOCK = 1_000_000
 BORDER = re.compile(r"(?<!\s) ")
+#: How a byte-level vocabulary cuts a text before it merges bytes.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Byte-level vocabularies write a byte as the character of that number, or, if that can't be printed, as one from 256 on.
 HIDDEN = [*range(33), *range(127, 161), 173]
 BYTES = {chr(b): b for b in range(256) if b not in HIDDEN} | {chr(256 + i): b for i, b in enumerate(HIDDEN)}
@@ -48,32 +51,42 @@ class Numbers(dict):
 class TokenPair:
     """Both tokenizers, with the bytes that each of their tokens stands for."""
 
-    def __init__(self, byte_model: bytes, piece_model: bytes, most: int = 500_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        self.first, self.second, self.most = Tokenizer.from_buffer(byte_model), SentencePieceProcessor(model_proto=piece_model), most
-        self.first.encode_special_tokens = True
-        self.first_bytes = [
-            bytes(map(BYTES.__getitem__, token)) if all(c in BYTES for c in token) else token.encode()
-            for token in map(self.first.id_to_token, range(self.first.get_vocab_size()))
-        ]
+    def __init__(self, byte_model: bytes, piece_model: bytes):
+        model = json.loads(byte_model)["model"]
+        ranks = {bytes(map(BYTES.__getitem__, t)): i for t, i in model["vocab"].items() if all(c in BYTES for c in t)}
+        merged = (m if isinstance(m, str) else " ".join(m) for m in model["merges"])
+        if any(model["vocab"][m.replace(" ", "")] != 256 + i for i, m in enumerate(merged)):
+            raise ValueError("a byte-level vocabulary with ids in the order of its merges is needed")
+        ranks = {t: i for t, i in ranks.items() if i < 256 + len(model["merges"])}
+        self.first = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.second = SentencePieceProcessor(model_proto=piece_model)
+        self.first_bytes = sorted(ranks, key=ranks.__getitem__)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)
         ]
+        self.widths = [np.fromiter(map(len, t), np.int64, len(t)) for t in (self.first_bytes, self.second_bytes)]
         self.space = [self.second.piece_to_id("▁")]
-        self.known: dict[str, tuple[list[int], list[int]]] = {}
 
-    def encode(self, units: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Both tokenizers' ids of each unit with a space in front; none if the tokens' bytes are not the unit's."""
-        if len(self.known) > self.most:
-            self.known.clear()
-        new = [u for u in units if u not in self.known]
-        first = [e.ids for e in self.first.encode_batch([" " + u for u in new], add_special_tokens=False)]
-        for unit, a, b in zip(new, first, self.second.encode(new, num_threads=1)):
-            text, b = (" " + unit).encode(), b if unit else self.space
-            exact = b"".join(map(self.first_bytes.__getitem__, a)) == text == b"".join(map(self.second_bytes.__getitem__, b))
-            self.known[unit] = (a, b) if exact else ([], [])
-        return [self.known[u] for u in units]
+    def encode(self, units: list[str], at_once: int = 200) -> Iterator[tuple[list[int], list[int], np.ndarray, np.ndarray]]:
+        """Both tokenizers' ids for runs of units with a space in front of each, and how many ids each unit has.
+
+        White space behind a unit would run into the next one, so such units need ``at_once`` = 1.
+        A unit has none if its tokens' bytes are not its own; such units are found by halving.
+        """
+        for i in range(0, len(units), at_once):
+            part = units[i : i + at_once]
+            text = " " + " ".join(part)
+            first, second = self.first.encode_ordinary(text), self.second.encode(text[1:]) if len(text) > 1 else self.space
+            whole = text.encode()
+            if b"".join(map(self.first_bytes.__getitem__, first)) == whole == b"".join(map(self.second_bytes.__getitem__, second)):
+                past = np.cumsum([len(u.encode()) + 1 for u in part])
+                sizes = [np.diff(np.searchsorted(np.cumsum(w[x]), past, "right"), prepend=0) for w, x in zip(self.widths, (first, second))]
+                yield first, second, *sizes
+            elif len(part) > 1:
+                yield from self.encode(part, -(-len(part) // 2))
+            else:
+                yield [], [], np.zeros(1, np.int64), np.zeros(1, np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -102,42 +115,40 @@ def overlaps(end_a: np.ndarray, end_b: np.ndarray, group_a: np.ndarray, group_b:
     return a, np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count) + low[a]
 
 
-def _runs(owner: np.ndarray, count: int) -> np.ndarray:
-    """How many of the sorted ``owner`` numbers each of ``count`` owners has."""
-    return np.bincount(owner, minlength=count)
-
-
 def _align_units(pair: TokenPair, units: list[str]) -> dict[str, np.ndarray | list[str]]:
     """For each unit its tokens, groups and links; the links' pairs of ids are numbered."""
-    found = pair.encode(units)
-    ids, owner, ends = [], [], []
-    for side, surfaces in ((0, pair.first_bytes), (1, pair.second_bytes)):
-        size = np.fromiter((len(f[side]) for f in found), np.int64, len(found))
-        own = np.fromiter((i for f in found for i in f[side]), np.int64, int(size.sum()))
-        wide = np.fromiter(map(len, surfaces), np.int64, len(surfaces))
-        ids.append(own)
-        owner.append(np.repeat(np.arange(len(found)), size))
-        ends.append(np.cumsum(wide[own]))
-    starts = [np.concatenate([[0], e[:-1]])[: len(e)] for e in ends]
-    group = group_tokens(np.concatenate(starts), np.concatenate(ends))
-    group_a, group_b = group[: len(ids[0])], group[len(ids[0]) :]
-    a, b = overlaps(ends[0], ends[1], group_a, group_b)
-    linked = ends[0][a] == ends[1][b]
+    blank = np.fromiter((not u or u[-1].isspace() for u in units), bool, len(units))
+    order = np.argsort(blank, kind="stable")
+    ends = int(len(units) - blank.sum())
+    found = [*pair.encode([units[i] for i in order[:ends]]), *pair.encode([units[i] for i in order[ends:]], 1)]
+    first, second = (np.fromiter(chain.from_iterable(f[side] for f in found), np.int64) for side in (0, 1))
+    size_a, size_b = (np.concatenate([f[side] for f in found]) for side in (2, 3))
+    end_a, end_b = np.cumsum(pair.widths[0][first]), np.cumsum(pair.widths[1][second])
+    start = np.concatenate([end_a - pair.widths[0][first], end_b - pair.widths[1][second]])
+    group = group_tokens(start, np.concatenate([end_a, end_b]))
+    group_a, group_b = group[: len(first)], group[len(first) :]
+    a, b = overlaps(end_a, end_b, group_a, group_b)
+    linked = end_a[a] == end_b[b]
     a, b = a[linked], b[linked]
-    keys, number = np.unique(ids[0][a] << 32 | ids[1][b], return_inverse=True)
-    groups: list[list[list[str]]] = [[[], []] for _ in range(int(group[-1]) + 1 if len(group) else 0)]
-    for side, own in ((0, group_a), (1, group_b)):
-        for g, i in zip(own.tolist(), ids[side].tolist()):
-            groups[g][side].append(str(i))
-    unit_of_group = np.zeros(len(groups), np.int64)
-    unit_of_group[group_a] = owner[0]
-    texts = [",".join(x) + "|" + ",".join(y) for x, y in groups]
-    per_unit = _runs(unit_of_group, len(units))
-    cuts = np.concatenate([[0], np.cumsum(per_unit)]).tolist()
+    keys, number = np.unique(first[a] << 32 | second[b], return_inverse=True)
+    unit = np.repeat(np.arange(len(units)), size_a)
+    opens = np.diff(group_a, prepend=-1) > 0
+    # Write all ids in order, A's before B's in each group, each with the sign that follows it.
+    token = np.concatenate([first, second])[rows := np.lexsort((np.arange(len(group)) >= len(first), group))]
+    owner = np.concatenate([unit, np.repeat(np.arange(len(units)), size_b)])[rows]
+    side, group = rows >= len(first), group[rows]
+    sign = np.full(len(rows), 3)
+    sign[:-1] = np.where(group[1:] == group[:-1], np.where(side[1:] == side[:-1], 0, 1), np.where(owner[1:] == owner[:-1], 2, 3))
+    written, spelling = np.unique(token << 2 | sign, return_inverse=True)
+    spelt = [f"{i >> 2}{',|;'[i & 3 : (i & 3) + 1]}" for i in written.tolist()]
+    signs, cuts = [spelt[i] for i in spelling.tolist()], np.concatenate([[0], np.cumsum(size_a + size_b)]).tolist()
+    texts = ["".join(signs[i:j]) for i, j in zip(cuts, cuts[1:])]
+    back = np.argsort(order)
+    links = np.bincount(unit[a], minlength=len(units))
+    link_rows = np.argsort(order[unit[a]], kind="stable")
     return {
-        "tokens_a": _runs(owner[0], len(units)), "tokens_b": _runs(owner[1], len(units)), "groups": per_unit,
-        "texts": [";".join(texts[i:j]) for i, j in zip(cuts, cuts[1:])],
-        "links": _runs(owner[0][a], len(units)), "link_pair": number, "pairs": keys,
+        "tokens_a": size_a[back], "tokens_b": size_b[back], "groups": np.bincount(unit[opens], minlength=len(units))[back],
+        "texts": [texts[i] for i in back.tolist()], "links": links[back], "link_pair": number[link_rows], "pairs": keys,
     }
 
 
