@@ -31,7 +31,7 @@ from timberline.llm.text import read_table, row_slices, tokenizer_file, utf8
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A block ends with the document that brings it to so many units.
-BLOCK = 1_000_000
+BLOCK = 250_000
 BORDER = re.compile(r"(?<!\s) ")
 #: How a byte-level vocabulary cuts a text before it merges bytes.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
