@@ -193,8 +193,8 @@ def align_tokens(documents: DataFrame, byte_model: bytes, piece_model: bytes, sc
             uses = np.repeat(np.bincount(found["units"], minlength=len(numbers)), found["links"])
             times = np.bincount(found["link_pair"], uses, len(found["pairs"])).astype(np.int64)
             pairs = pa.StructArray.from_arrays([pa.array(found["pairs"] >> 32), pa.array(found["pairs"] & 0xFFFFFFFF), pa.array(times)], ["a", "b", "times"])
-            columns = [pa.array([TaskContext.get().partitionId() << 32 | count]), _one_list(pa.concat_arrays(names)), _one_list(pairs), _one_list(pa.array(found["texts"], pa.string()))]
-            columns += [pa.array([found[c].astype("<i4").tobytes()], pa.binary()) for c in ARRAYS]
+            columns = [pa.array([TaskContext.get().partitionId() << 32 | count]), _one_list(pa.concat_arrays(names)), _one_list(pairs)]
+            columns += [pa.array([_squeezed("\n".join(found["texts"]).encode())]), *(pa.array([_squeezed(_planes(found[c]))]) for c in ARRAYS)]
             names, sizes, units, numbers, count = [], [], [], Numbers(), count + 1
             return pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "pairs", "texts", *ARRAYS])
 
@@ -211,9 +211,9 @@ def align_tokens(documents: DataFrame, byte_model: bytes, piece_model: bytes, sc
         if names:
             yield block()
 
-    schema = f"block long, doc_ids array<{kind}>, pairs array<struct<a: long, b: long, times: long>>, texts array<string>"
+    schema = f"block long, doc_ids array<{kind}>, pairs array<struct<a: long, b: long, times: long>>, texts binary"
     schema += "".join(f", {c} binary" for c in ARRAYS)
-    stored = scratch.keep("blocks", documents.select("doc_id", "text").mapInArrow(blocks, schema), codec="zstd")
+    stored = scratch.keep("blocks", documents.select("doc_id", "text").mapInArrow(blocks, schema))
     pairs = stored.select("block", F.posexplode("pairs").alias("place", "pair")).select("block", "place", "pair.*")
     counts = pairs.groupBy("a", "b").agg(F.sum("times").alias("n"))
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
@@ -236,10 +236,29 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit numbers as all their lowest bytes, then all the next ones and so on, which compresses better."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def _squeezed(data: bytes) -> bytes:
+    """``data`` compressed, behind its size: blocks are stored once and shuffled once."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
 def _document_rows(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Results of a block's documents, from its units and the corpus counts of its pairs."""
-    names, texts, counts = (block[c].flatten() for c in ("doc_ids", "texts", "counts"))
-    table = {c: np.frombuffer(block[c][0].as_buffer(), "<i4").astype(np.int64) for c in ARRAYS}
+    names, counts = (block[c].flatten() for c in ("doc_ids", "counts"))
+    table = {c: _numbers(_unsqueezed(block[c][0].as_py())) for c in ARRAYS}
+    texts = _unsqueezed(block["texts"][0].as_py()).decode().split("\n")
     place, n, best = (x.to_numpy(zero_copy_only=False) for x in counts.flatten()) if len(counts) else (np.zeros(0, np.int64),) * 3
     total, top = np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
     total[place], top[place] = n, best
@@ -247,7 +266,7 @@ def _document_rows(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     of_unit += [_sums(x[table["link_pair"]], table["links"]) for x in (top, total)]
     sizes, units = table["sizes"], table["units"]
     numbers = [_sums(x[units], sizes) for x in of_unit]
-    texts, cuts = texts.to_pylist(), np.concatenate([[0], np.cumsum(sizes)])
+    cuts = np.concatenate([[0], np.cumsum(sizes)])
     for a, b in row_slices(cuts, 1 << 16):
         groups = [";".join(map(texts.__getitem__, units[i:j].tolist())) for i, j in zip(cuts[a:b].tolist(), cuts[a + 1 : b + 1].tolist())]
         columns = [names.slice(a, b - a), *[pa.array(x[a:b]) for x in numbers], pa.array(groups, pa.string())]
