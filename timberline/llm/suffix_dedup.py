@@ -255,8 +255,10 @@ def cut_earlier_strings(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """
     last = F.lit((1 << 63) - 1)
     key = F.xxhash64("doc_id", "text").alias("key")
-    # Copies of a row do not cut each other, and are cut alike: one stands for all.
+    # Copies of a row do not cut each other, and are cut alike: one stands for all.  The rows left are
+    # stored, as every use would shuffle the texts again.
     source = documents.select(key, F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), "text").dropDuplicates(["key"])
+    source = scratch.keep("rows", source, codec="zstd")
     found = scratch.keep("anchors", repeated_anchors(source))
     edges = scratch.keep("edges", edge_starts(source, found.where("kind = 'open'")))
     marks = found.where("kind = 'whole'").union(edges).groupBy("key").agg(
