@@ -11,12 +11,14 @@ from timberline.llm.text import read_table, tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, and all documents if none has a labelled language.
+    """Drop documents without any letter.
 
     Any other text counts as written in the nearest labelled language, so one in an
-    unknown language stays.
+    unknown language stays.  If no document has a labelled language, all with a letter stay.
     """
     model = language_id.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     lang = language_id.detect_language(F.col("text"), model)["lang"]
     return docs.where(lang != language_id.UNKNOWN)
 
