@@ -103,6 +103,11 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert sorted((str(r.doc_id), r.text) for r in found.collect()) == sorted([("None", a), ("2", b), ("5", c), ("5", d)])
 
 
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "слова", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+
+
 def test_fuzzy_keys_meet_at_three_bits():
     draw = np.random.default_rng(5)
     own = draw.integers(0, 2**63, 500, dtype=np.uint64)
