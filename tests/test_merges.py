@@ -76,18 +76,17 @@ def test_snapshot_loads_one_at_a_time_equal_the_set_based_history(spark, sf_dir,
     gap = H.STATUS_DICT_GAP if table == "status_dict_snap" else 0
     whole = scd2.history_from_snapshots(snaps, key, values, gap_seconds=gap)
     cols = [key, *values, "valid_from_dttm", "valid_to_dttm", "deleted_flg", "deleted_dttm", "src_name", "hash"]
-    index = scd2.snapshot_index(snaps, gap_seconds=gap)
-    idx = index.select("_idx", "_load").distinct().orderBy("_idx").collect()
-    hist = spark.createDataFrame([], whole.select(*cols).schema)
-    snaps = snaps.join(index.drop("_load"), F.col("snapshot_dttm") == F.col("_ts")).drop("_ts").cache()
-    for i, s in enumerate(idx):
-        one = snaps.filter(F.col("_idx") == F.lit(s["_idx"])).drop("_idx")
-        hist, _ = scd2.merge_snapshot(hist, one, key, values, s["_load"])
-        hist = spark.createDataFrame(hist.select(*cols).collect(), hist.select(*cols).schema)
-        if i == len(idx) - 1:
-            replay, c = scd2.merge_snapshot(hist, one, key, values, s["_load"])
-            assert spark_rows(replay.select(*cols)) == spark_rows(hist)
-            assert tuple(c.first()) == (0, 0, 0, 0)
+    snaps = scd2.numbered_snapshots(snaps, gap_seconds=gap).cache()
+    loads = [r["_load"].replace(tzinfo=dt.timezone.utc) for r in snaps.select("_idx", "_load").distinct().orderBy("_idx").collect()]
+    hist, last = spark.createDataFrame([], whole.select(*cols).schema), None
+    for i, load in enumerate(loads, 1):
+        one = snaps.filter(F.col("_idx") == i).drop("_idx", "_load")
+        hist, _ = scd2.merge_snapshot(hist, one, key, values, load, last_load=last)
+        hist, last = spark.createDataFrame(hist.select(*cols).collect(), whole.select(*cols).schema), load
+    for i in (1, 9, len(loads)):  # replays of any snapshot change nothing
+        one = snaps.filter(F.col("_idx") == i).drop("_idx", "_load")
+        replay, c = scd2.merge_snapshot(hist, one, key, values, loads[i - 1], last_load=last)
+        assert spark_rows(replay.select(*cols)) == spark_rows(hist) and tuple(c.first()) == (0, 0, 0, 0)
     assert spark_rows(hist) == spark_rows(whole.select(*cols))
     snaps.unpersist()
 
@@ -116,7 +115,7 @@ def test_empty_snapshot_deletes_every_open_key_once(spark, sf_dir):
     assert after.filter(scd2.open_versions(after)).count() == 0
     assert after.filter(F.col("deleted_dttm") == F.lit(at)).count() == n_open
     assert c.first()["closed_added"] == n_open
-    again, c2 = scd2.merge_snapshot(after, empty, "status_id", ["status_name", "next_status_list"], at)
+    again, c2 = scd2.merge_snapshot(after, empty, "status_id", ["status_name", "next_status_list"], at, last_load=at)
     assert spark_rows(again.select(*cols)) == spark_rows(after) and tuple(c2.first()) == (0, 0, 0, 0)
 
 
@@ -178,11 +177,36 @@ def test_snapshot_rules_small_case(spark):
     ])
 
 
+def test_snapshots_taken_over_a_minute(spark):
+    # Made-up statuses: rows of a snapshot are seconds apart; the second snapshot comes five minutes later.
+    def t(minute, second):
+        return dt.datetime(2024, 1, 1, 5, minute, second, tzinfo=dt.timezone.utc)
+
+    rows = [
+        (1, "a", t(0, 5)), (2, "b", t(0, 50)), (3, "c", t(1, 40)), (3, "d", t(1, 55)),
+        (1, "a", t(6, 0)), (3, "e", t(6, 30)), (3, "d", t(6, 20)),
+        (2, "b", t(20, 0)), (1, "a", t(20, 59)), (3, "e", t(21, 59)),
+    ]
+    snaps = spark.createDataFrame([(*r[:2], r[1], r[2]) for r in rows], "id long, name string, hash string, snapshot_dttm timestamp")
+    found = scd2.history_from_snapshots(snaps, "id", ["name"], gap_seconds=60, with_loads=True)
+    found = found.select("id", "name", "valid_from_dttm", "valid_to_dttm", "deleted_flg", "opened_by", "closed_by").collect()
+    epoch, end = dt.datetime(1970, 1, 1), dt.datetime(2999, 12, 31, 11)
+
+    def n(minute, second):
+        return t(minute, second).replace(tzinfo=None)
+
+    assert sorted(map(tuple, found)) == [
+        (1, "a", epoch, end, False, 1, None),
+        (2, "b", epoch, n(6, 30), True, 1, 2),  # missing from the second snapshot, whose latest row is at 6:30
+        (2, "b", n(20, 0), end, False, 3, None),
+        (3, "d", epoch, n(6, 29), False, 1, 2),  # of a repeated status the latest row counts
+        (3, "e", n(6, 30), end, False, 2, None),
+    ]
+
+
 def test_two_snapshots_in_one_hour_are_two_loads(spark):
     at = [dt.datetime(2024, 1, 1, 5, m, tzinfo=dt.timezone.utc) for m in (0, 30)]
     rows = [(1, "a", "h1", at[0]), (2, "b", "h2", at[0]), (1, "c", "h3", at[1])]
     snaps = spark.createDataFrame(rows, "id long, name string, hash string, snapshot_dttm timestamp")
     found = scd2.history_from_snapshots(snaps, "id", ["name"]).select("id", "name", "deleted_flg").collect()
     assert sorted(map(tuple, found)) == [(1, "a", False), (1, "c", False), (2, "b", True)]
-    with pytest.raises(Exception, match="gap_seconds is too wide"):
-        scd2.history_from_snapshots(snaps, "id", ["name"], gap_seconds=3600).collect()

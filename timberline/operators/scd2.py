@@ -12,7 +12,7 @@ the same however the log is cut into loads, and replaying a load is a no-op.
 Snapshots.  A key seen for the first time opens at the epoch; a changed tracked
 fingerprint, or a return after a delete, opens a version at the load time and
 closes the open one a second earlier; an open key missing from a snapshot is
-closed in place and flagged deleted at the load time.
+closed in place and flagged deleted at the snapshot's load time, its latest row time.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ def cdc_history_schema(key_type: T.DataType, attrs: list[tuple[str, T.DataType]]
     )
 
 
+COUNTERS = ("increment", "closed_added", "open_removed", "increment_added")
+
+
 def versions_from_log(
     staged: DataFrame,
     key: str,
@@ -179,19 +182,31 @@ def log_merge_counters(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _stretch(ts: str, gap_seconds: int) -> Column:
+    """Number of the stretch of ``gap_seconds`` that a time lies in; the time itself if that is 0."""
+    return F.floor(F.unix_micros(ts) / (gap_seconds * 1_000_000)) if gap_seconds else F.unix_micros(ts)
+
+
 def snapshot_index(snapshots: DataFrame, ts: str = "snapshot_dttm", gap_seconds: int = 0) -> DataFrame:
-    """One row per time in ``ts``: ``_idx``, the 1-based number of its snapshot, and ``_load``, the snapshot's earliest time.
+    """Which snapshot each stretch of time belongs to: ``_stretch``, ``_idx`` (from 1) and ``_load``, the snapshot's latest time.
 
-    With ``gap_seconds`` 0 every different time is a snapshot.  Where a snapshot's rows
-    carry slightly different times, a new snapshot starts after a gap of more than
-    ``gap_seconds``.  The result has one row per snapshot time, a small table.
+    With ``gap_seconds`` 0 every different time is a snapshot.  Where a snapshot's rows carry
+    slightly different times, one that comes more than ``gap_seconds`` after the row before
+    starts a new snapshot.  Times in one stretch of ``gap_seconds`` are never that far apart, so
+    only stretches are compared: a few for each snapshot, however many rows it has.
     """
-    times = snapshots.select(F.col(ts).alias("_ts")).distinct()
-    before = F.lag("_ts").over(Window.orderBy("_ts"))
-    starts = F.unix_micros("_ts") - F.unix_micros(before) > gap_seconds * 1_000_000
+    times = snapshots.groupBy(_stretch(ts, gap_seconds).alias("_stretch")).agg(F.min(ts).alias("_first"), F.max(ts).alias("_latest"))
+    order = Window.orderBy("_stretch")
+    starts = F.unix_micros("_first") - F.unix_micros(F.lag("_latest").over(order)) > gap_seconds * 1_000_000
     numbered = times.withColumn("_new", F.coalesce(starts, F.lit(True)).cast("int"))
-    numbered = numbered.withColumn("_idx", F.sum("_new").over(Window.orderBy("_ts")).cast("int"))
-    return numbered.select("_ts", "_idx", F.min("_ts").over(Window.partitionBy("_idx")).alias("_load"))
+    numbered = numbered.withColumn("_idx", F.sum("_new").over(order).cast("int"))
+    return numbered.select("_stretch", "_idx", F.max("_latest").over(Window.partitionBy("_idx")).alias("_load"))
+
+
+def numbered_snapshots(snapshots: DataFrame, ts: str = "snapshot_dttm", gap_seconds: int = 0) -> DataFrame:
+    """``snapshots`` with the number and the load time of each row's snapshot (see ``snapshot_index``)."""
+    index = F.broadcast(snapshot_index(snapshots, ts, gap_seconds))
+    return snapshots.withColumn("_stretch", _stretch(ts, gap_seconds)).join(index, "_stretch").drop("_stretch")
 
 
 def history_from_snapshots(
@@ -202,23 +217,19 @@ def history_from_snapshots(
     ts: str = "snapshot_dttm",
     src_name: str = "src_db",
     gap_seconds: int = 0,
+    with_loads: bool = False,
 ) -> DataFrame:
     """History of a series of full snapshots loaded in time order, set-based.
 
-    ``snapshots`` holds every snapshot's rows with a tracked-column ``hash``.  The
-    result equals loading the snapshots one at a time with ``merge_snapshot``.  See
-    ``snapshot_index`` for ``gap_seconds``; it is too wide, and the job fails, if a key
-    has different rows at different times of one snapshot.
+    ``snapshots`` holds every snapshot's rows with a tracked-column ``hash``; of a key that
+    is listed more than once in a snapshot, the latest row counts.  The result equals
+    loading the snapshots one at a time with ``merge_snapshot``.  See ``snapshot_index`` for
+    ``gap_seconds``.  ``with_loads`` adds ``opened_by`` and ``closed_by``, the numbers of the
+    snapshots that opened and closed each version.
     """
-    idx = snapshot_index(snapshots, ts, gap_seconds)
-    rows = snapshots.join(F.broadcast(idx), F.col(ts) == F.col("_ts"))
-    idx = idx.select("_idx", "_load").distinct()
-    # A key listed twice at one time keeps one row.
-    mixed = (F.min(ts) != F.max(ts)) & (F.min(hash_col) != F.max(hash_col))
+    idx = snapshot_index(snapshots, ts, gap_seconds).select("_idx", "_load").distinct()
     latest = F.max(F.struct(F.col(ts), F.col(hash_col), *[F.col(v) for v in values]))
-    rows = rows.groupBy(key, "_idx").agg(
-        F.when(mixed, F.raise_error(F.lit("one snapshot holds two states of a key: gap_seconds is too wide"))).otherwise(latest).alias("_r")
-    ).select(key, "_idx", "_r.*")
+    rows = numbered_snapshots(snapshots, ts, gap_seconds).groupBy(key, "_idx").agg(latest.alias("_r")).select(key, "_idx", "_r.*")
     last_idx = idx.agg(F.max("_idx").alias("_last"))
 
     linked = with_neighbours(rows, [key], ["_idx"], carry=["_idx", hash_col], next_prefix="_n", prev_prefix="_p")
@@ -250,7 +261,7 @@ def history_from_snapshots(
         *[F.lit(None).cast(snapshots.schema[v].dataType).alias(v) for v in values],
     )
     events = starts.unionByName(deletes)
-    ev = with_neighbours(events, [key], ["_idx", "_kind"], carry=["_kind", "_own"], next_prefix="_e")
+    ev = with_neighbours(events, [key], ["_idx", "_kind"], carry=["_kind", "_own", "_idx"], next_prefix="_e")
     ev = ev.filter(F.col("_kind") == 0)
     deleted = F.col("_e_kind") == 1
     return ev.select(
@@ -265,6 +276,7 @@ def history_from_snapshots(
         F.when(deleted, F.col("_e_own")).alias("deleted_dttm"),
         F.lit(src_name).alias("src_name"),
         F.col(hash_col).alias("hash"),
+        *([F.col("_idx").alias("opened_by"), F.col("_e_idx").alias("closed_by")] if with_loads else []),
     )
 
 
@@ -276,21 +288,24 @@ def merge_snapshot(
     load_ts: dt.datetime,
     src_name: str = "src_db",
     ts: str = "snapshot_dttm",
+    last_load: dt.datetime | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Load one full snapshot into a history; returns (history, counters).
 
-    A snapshot not newer than the latest load already in the history is ignored,
-    so a replay is a no-op.  Rows in the snapshot open versions at their own
-    snapshot time (the epoch for never-seen keys); open keys absent from it are
-    closed and flagged deleted at ``load_ts``, so an empty snapshot deletes every
-    open key.
+    ``load_ts`` is the snapshot's load time (its latest row time).  ``last_load`` is that of
+    the latest snapshot loaded before, from the record of loads: a snapshot that is not newer
+    is ignored, so replaying any earlier one changes nothing.  Of a key listed more than once
+    the latest row counts.  Rows open versions at their own snapshot time (the epoch for
+    never-seen keys); open keys absent from the snapshot are closed and flagged deleted at
+    ``load_ts``, so an empty snapshot deletes every open key.
     """
+    if last_load is not None and load_ts <= last_load:
+        none = history.sparkSession.range(1).select(*[F.lit(0).cast("long").alias(c) for c in COUNTERS])
+        return history, none
     load = ts_lit(load_ts)
     seen = history.select(key).distinct().withColumn("_seen", F.lit(True))
-    last_load = history.agg(
-        F.max(F.greatest(F.col("valid_from_dttm"), F.coalesce(F.col("deleted_dttm"), F.col("valid_from_dttm")))).alias("_last")
-    )
-    snap = snapshot.crossJoin(F.broadcast(last_load)).filter(F.col("_last").isNull() | (F.col(ts) > F.col("_last"))).drop("_last")
+    latest = F.max(F.struct(ts, "hash", *values)).alias("_r")
+    snap = snapshot.groupBy(key).agg(latest).select(key, "_r.*")
     is_open = (~F.col("deleted_flg")) & (F.col("valid_to_dttm") == open_end())
     open_v = history.filter(is_open)
     closed_v = history.filter(~is_open)
@@ -300,17 +315,8 @@ def merge_snapshot(
     both = F.col(f"o.{key}").isNotNull() & F.col(f"s.{key}").isNotNull()
     only_open = F.col(f"o.{key}").isNotNull() & F.col(f"s.{key}").isNull()
     changed = both & (F.col("o.hash") != F.col("s.hash"))
-    any_snap = snap.limit(1).count() > 0
-    # An empty snapshot is a load in which every key is missing: it deletes all open keys,
-    # unless its load time is not newer than the history (a replay).
-    last = last_load.first()[0]
-    if last is not None and last.tzinfo is None:
-        last = last.replace(tzinfo=dt.timezone.utc)
-    stamp = load_ts if load_ts.tzinfo else load_ts.replace(tzinfo=dt.timezone.utc)
-    empty_load = snapshot.limit(1).count() == 0 and (last is None or stamp > last)
-    delete_absent = any_snap or empty_load
-
-    kept = j.filter((both & ~changed) | (only_open & F.lit(not delete_absent))).select("o.*")
+
+    kept = j.filter(both & ~changed).select("o.*")
     # Close changed versions one second before the new one opens.
     closed_now = (
         j.filter(changed)
@@ -318,7 +324,7 @@ def merge_snapshot(
         .withColumn("valid_to_dttm", minus_one_second(F.col("_new_from")))
         .drop("_new_from")
     )
-    deleted_now = j.filter(only_open & F.lit(delete_absent)).select("o.*").withColumns(
+    deleted_now = j.filter(only_open).select("o.*").withColumns(
         {"valid_to_dttm": load, "deleted_flg": F.lit(True), "deleted_dttm": load}
     )
     new_rows = (

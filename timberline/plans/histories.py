@@ -85,8 +85,8 @@ def assign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_history(spark, data_dir, "order_assign_cdc")
 
 
-#: Rows of one weekly snapshot of the status dictionary are taken over about a minute.
-STATUS_DICT_GAP = 600
+#: Rows of one weekly snapshot of the status dictionary follow one another within a minute.
+STATUS_DICT_GAP = 60
 
 
 def dictionary_snapshots(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -133,12 +133,11 @@ def merge_extract_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot(df: DataFrame, ts: str = "snapshot_dttm", gap_seconds: int = 0, until: dt.datetime | None = None) -> DataFrame:
-    """Rows of the latest snapshot, or of the latest that began by ``until``."""
+    """Rows of the latest snapshot, or of the latest that was complete by ``until``."""
     idx = scd2.snapshot_index(df, ts, gap_seconds)
     idx = idx if until is None else idx.filter(F.col("_load") <= ts_lit(until))
-    last = idx.agg(F.max("_idx").alias("_idx"))
-    times = idx.join(F.broadcast(last), "_idx", "left_semi").select("_ts")
-    return df.join(F.broadcast(times), F.col(ts) == F.col("_ts"), "left_semi")
+    last = F.broadcast(idx.agg(F.max("_idx").alias("_idx")))
+    return scd2.numbered_snapshots(df, ts, gap_seconds).join(last, "_idx", "left_semi").select(*df.columns)
 
 
 # ---------------------------------------------------------------- jobs
@@ -305,17 +304,19 @@ ORDER_ASSIGNMENT_AS_OF_SQL = f"""WITH {ASSIGN_HISTORY_CTE}
 SELECT order_id, employee_id, valid_from_dttm, valid_to_dttm, deleted_flg FROM assign_history
 WHERE valid_from_dttm <= TIMESTAMPTZ '2024-05-01 00:00:00+00' AND TIMESTAMPTZ '2024-05-01 00:00:00+00' <= valid_to_dttm"""
 
-# Snapshot histories.  A snapshot is identified by its rows' time truncated to the hour;
-# its load time is its earliest row time.  A key's run of consecutive snapshots with an
+# Snapshot histories.  A row more than {gap} seconds after the one before starts a new snapshot,
+# whose load time is its latest row time.  A key's run of consecutive snapshots with an
 # unchanged hash is one version; a gap closes the version as deleted at the load time of
 # the first snapshot that misses the key.
-_SNAPSHOT_HISTORY_CTE = """{name}_snaps AS (
-    SELECT date_trunc('hour', snapshot_dttm) AS snap, min(snapshot_dttm) AS load_ts,
-           row_number() OVER (ORDER BY date_trunc('hour', snapshot_dttm)) AS idx
-    FROM {table} GROUP BY 1
+_SNAPSHOT_HISTORY_CTE = """{name}_times AS (
+    SELECT t, sum(CAST(coalesce(t - before > INTERVAL {gap} SECOND, true) AS INTEGER)) OVER (ORDER BY t) AS idx
+    FROM (SELECT t, lag(t) OVER (ORDER BY t) AS before FROM (SELECT DISTINCT snapshot_dttm AS t FROM {table}))
+), {name}_snaps AS (
+    SELECT idx, max(t) AS load_ts FROM {name}_times GROUP BY idx
 ), {name}_rows AS (
     SELECT t.*, s.idx, {hash} AS hash
-    FROM {table} t JOIN {name}_snaps s ON date_trunc('hour', t.snapshot_dttm) = s.snap
+    FROM {table} t JOIN {name}_times s ON t.snapshot_dttm = s.t
+    QUALIFY row_number() OVER (PARTITION BY {key}, s.idx ORDER BY t.snapshot_dttm DESC) = 1
 ), {name}_marked AS (
     SELECT *, lag(idx) OVER w AS prev_idx, lag(hash) OVER w AS prev_hash, lead(idx) OVER w AS next_idx
     FROM {name}_rows WINDOW w AS (PARTITION BY {key} ORDER BY idx)
@@ -344,13 +345,13 @@ _SNAPSHOT_HISTORY_CTE = """{name}_snaps AS (
 )"""
 
 STATUS_DICT_HISTORY_CTE = _SNAPSHOT_HISTORY_CTE.format(
-    name="status_dict_history", table="status_dict_snap", key="status_id",
+    name="status_dict_history", table="status_dict_snap", key="status_id", gap=60,
     values="status_name, next_status_list",
     null_values="CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER[])",
     hash="sha256(concat_ws(chr(31), coalesce(cast(t.status_id AS VARCHAR), '^*$^&'), coalesce(t.status_name, '^*$^&')))",
 )
 EMPLOYEE_HISTORY_CTE = _SNAPSHOT_HISTORY_CTE.format(
-    name="employee_history", table="employee_snap", key="employee_id",
+    name="employee_history", table="employee_snap", key="employee_id", gap=0,
     values="employee_name, sex_flg, age_num",
     null_values="CAST(NULL AS VARCHAR), CAST(NULL AS BOOLEAN), CAST(NULL AS INTEGER)",
     hash="sha256(concat_ws(chr(31), coalesce(cast(t.employee_id AS VARCHAR), '^*$^&'), "
@@ -385,7 +386,7 @@ FROM e"""
 EXTRACT_HISTORY_CTE = _SNAPSHOT_HISTORY_CTE.format(
     name="extract_history",
     table="(SELECT order_id, status_id, create_dttm, extract_dttm AS snapshot_dttm FROM order_extract)",
-    key="order_id", values="status_id, create_dttm",
+    key="order_id", gap=0, values="status_id, create_dttm",
     null_values="CAST(NULL AS INTEGER), CAST(NULL AS TIMESTAMPTZ)",
     hash="sha256(concat_ws(chr(31), coalesce(cast(t.order_id AS VARCHAR), '^*$^&'), "
          "coalesce(cast(t.status_id AS VARCHAR), '^*$^&'), "
