@@ -17,6 +17,8 @@ CASES = [
     (C.fill_rate_calendar, C.FILL_RATE_CALENDAR_SQL),
     (C.rate_series_fill, C.RATE_SERIES_FILL_SQL),
     (C.rate_quote_conflicts, C.RATE_QUOTE_CONFLICTS_SQL),
+    (C.working_day_calendar, C.WORKING_DAY_CALENDAR_SQL),
+    (C.month_end_quotes, C.MONTH_END_QUOTES_SQL),
     (D.counterparty_as_of, D.COUNTERPARTY_AS_OF_SQL),
     (D.half_open_continuity, D.HALF_OPEN_CONTINUITY_SQL),
 ]
@@ -65,3 +67,28 @@ def test_quote_fill_small_case(spark):
     eur = {r["dday"].day: r["value"] for r in out if r["code"] == "EUR"}
     assert eur[8] == 1.149 and eur[12] == 1.149 and eur[16] == 1.161 and eur[19] == 1.177
     assert {r["weekday"] for r in out if r["dday"].day == 8} == {"Monday"}
+
+
+def test_calendar_functions_in_sql(spark):
+    # Made-up quotes: two on one day, one on a Saturday, one after a change of month.
+    quotes = spark.createDataFrame(
+        [(1, "A", dt.datetime(2024, 1, 30, 9), 1.0), (2, "A", dt.datetime(2024, 1, 30, 12), 2.0), (3, "A", dt.datetime(2024, 2, 3), 9.0),
+         (4, "B", dt.datetime(2024, 2, 1), 5.0)],
+        "id long, code string, quote_dttm timestamp_ntz, value double",
+    )
+    C.register_calendar_functions(quotes)
+    span = "DATE'2024-01-29', DATE'2024-02-05'"
+    days = [r.dday.day for r in spark.sql(f"SELECT * FROM working_calendar({span}) ORDER BY dday").collect()]
+    assert days == [29, 30, 31, 1, 2, 5]
+    assert spark.sql("SELECT * FROM working_calendar(DATE'2024-01-02', DATE'2024-01-01')").count() == 0
+    one = spark.sql(f"SELECT value, weekday FROM code_calendar({span}, 'A') ORDER BY dday").collect()
+    assert [r.value for r in one] == [None, 2.0, 2.0, 2.0, 2.0, 2.0] and one[0].weekday == "Monday"
+    some = spark.sql(f"SELECT code, count(value) AS n FROM codes_calendar({span}, array('B', 'none', 'B', NULL)) GROUP BY code").collect()
+    assert {r.code: r.n for r in some} == {"B": 3, "none": 0}
+    assert spark.sql(f"SELECT DISTINCT code FROM codes_calendar({span}, NULL)").count() == 2
+
+
+def test_no_working_days_without_quotes(spark, tmp_path, sf_dir):
+    spark.read.parquet(f"{sf_dir}/rate_quotes.parquet").limit(0).write.parquet(f"{tmp_path}/rate_quotes.parquet")
+    assert C.working_day_calendar(spark, str(tmp_path)).count() == 0 and C.month_end_quotes(spark, str(tmp_path)).count() == 0
+    assert C.working_day_calendar(spark, sf_dir, dt.date(2024, 1, 6), dt.date(2024, 1, 7)).count() == 0

@@ -9,12 +9,14 @@ back from what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.functions.timecols import ts_lit
 from timberline.operators import scd2
+from timberline.operators.load_counters import counters_from_log, counters_from_snapshots
 from timberline.operators.temporal import as_of
 from timberline.session import ensure_utc, run_folder
 from timberline.sources import staging, versioned
@@ -209,6 +211,27 @@ def merge_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_dict_job(spark, data_dir, "employee_snap")
 
 
+def history_load_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge counters of every load of all four histories: a log's loads are its export days, a dictionary's its snapshots."""
+    parts = []
+    for name, table in (("status_history", "order_status_cdc"), ("assign_history", "order_assign_cdc")):
+        staged, _ = staged_log(spark, data_dir, table, load_ts=None)
+        parts.append((name, counters_from_log(staged, "order_id")))
+    for name, table, key, values, gap in (
+        ("status_dict_history", "status_dict_snap", "status_id", ["status_name"], STATUS_DICT_GAP),
+        ("employee_history", "employee_snap", "employee_id", ["employee_name"], 0),
+    ):
+        snaps = dictionary_snapshots(spark, data_dir, table)
+        history = scd2.history_from_snapshots(snaps, key, values, gap_seconds=gap, with_loads=True)
+        loads = scd2.snapshot_index(snaps, gap_seconds=gap).select(F.col("_idx").alias("load")).distinct()
+        parts.append((name, counters_from_snapshots(history, loads)))
+    counts = reduce(DataFrame.unionByName, [c.select(F.lit(n).alias("history_name"), "*") for n, c in parts])
+    return counts.select(
+        "history_name", "load_no", F.col("added").alias("rows_inc_exp"), F.col("changed").alias("rows_change_add"),
+        F.col("changed").alias("rows_change_del"), F.col("added").alias("rows_inc_add"),
+    )
+
+
 def stage_dict_snapshots(spark: SparkSession, data_dir: str, snapshot: dt.datetime | None = None) -> DataFrame:
     """Stage one snapshot of each dictionary (the latest by default) with tracked-column hashes."""
     parts = []

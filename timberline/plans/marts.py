@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timberline.functions.timecols import date_id, open_end, seconds_between, ts_lit, utc_date, utc_hour
-from timberline.operators.calendars import days_between
+from timberline.operators.daily import count_by_day, states_by_day
 from timberline.operators.temporal import as_of, bucketed_overlap_join, expand_days, overlaps
 from timberline.plans.histories import (
-    AS_OF, ASSIGN_HISTORY_CTE, EMPLOYEE_HISTORY_CTE, STATUS_DICT_HISTORY_CTE, STATUS_HISTORY_CTE,
-    assign_history, employee_history, log_versions_at, run_folder, status_dict_history, status_history, write_counted,
+    _LOG_HASH, AS_OF, ASSIGN_HISTORY_CTE, EMPLOYEE_HISTORY_CTE, STATUS_DICT_HISTORY_CTE, STATUS_HISTORY_CTE,
+    assign_history, employee_history, log_versions_at, run_folder, staged_log, status_dict_history, status_history, write_counted,
 )
 from timberline.session import materialize
 
@@ -430,15 +430,30 @@ def status_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_days(st, CAL_START, CAL_END).select("order_id", "hash", "date_id", "status_id", "deleted_flg")
 
 
+def _orders_by_status(log: DataFrame, known: Column, name: str) -> DataFrame:
+    """Orders by status at the end of every calendar day, from the log rows that count from day ``known`` on."""
+    states = states_by_day(log, "order_id", known, ["update_dttm", "hash"], ["status_id", "operation_type"])
+    return count_by_day(states.where("operation_type <> 'D'"), ["status_id"], CAL_START, CAL_END, name)
+
+
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per status at the end (23:59:59 UTC) of every calendar day."""
-    st = status_history(spark, data_dir).filter(~F.col("deleted_flg"))
-    first = utc_date("valid_from_dttm")
-    last = utc_date(F.timestamp_seconds(F.unix_seconds("valid_to_dttm") - 86399))
-    lo = F.greatest(first, F.lit(CAL_START))
-    hi = F.least(last, F.lit(CAL_END))
-    days = st.select("order_id", "status_id", F.explode(days_between(lo, hi)).alias("_d"))
-    return days.groupBy(date_id(F.col("_d")).alias("date_id"), "status_id").agg(F.count_distinct("order_id").alias("orders"))
+    log, _ = staged_log(spark, data_dir, "order_status_cdc")
+    return _orders_by_status(log, utc_date("update_dttm"), "orders").select(date_id("day").alias("date_id"), "status_id", "orders")
+
+
+def restated_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's orders by status as known that evening, and after all late changes arrived.
+
+    What was known on an evening are the changes that had happened and been exported by then.
+    """
+    log, _ = staged_log(spark, data_dir, "order_status_cdc", load_ts=None)
+    happened = utc_date("update_dttm")
+    published = _orders_by_status(log, F.greatest(happened, utc_date("load_dttm")), "published_orders")
+    final = _orders_by_status(log, happened, "final_orders")
+    both = published.unionByName(final, allowMissingColumns=True).groupBy("day", "status_id")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("published_orders", "final_orders")]
+    return both.agg(*sums).select(date_id("day").alias("date_id"), "status_id", "published_orders", "final_orders")
 
 
 def employee_open_orders(spark: SparkSession, data_dir: str, at: dt.datetime = AS_OF) -> DataFrame:
@@ -567,6 +582,20 @@ FROM days JOIN status_history st
 WHERE NOT st.deleted_flg
 GROUP BY 1, 2"""
 
+# Each evening's count from a history that is built anew from the rows exported by then.
+RESTATED_STATUS_COUNTS_SQL = f"""WITH days AS ({_DAYS}), log AS (
+    SELECT *, {_LOG_HASH.format(attr='status_id')} AS hash FROM order_status_cdc
+    WHERE updated_dttm IS NOT NULL AND operation_type IN ('I', 'U', 'D')
+), found AS (
+    SELECT d, order_id, late, arg_max(struct_pack(s := status_id, op := operation_type), (updated_dttm, hash)) AS v
+    FROM days JOIN log ON updated_dttm < CAST(d AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 1 DAY
+    JOIN (VALUES (true), (false)) t(late) ON late OR exported_dttm < CAST(d AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 1 DAY
+    GROUP BY ALL
+)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, v.s AS status_id,
+       count(*) FILTER (WHERE NOT late) AS published_orders, count(*) FILTER (WHERE late) AS final_orders
+FROM found WHERE v.op <> 'D' GROUP BY 1, 2"""
+
 EMPLOYEE_OPEN_ORDERS_SQL = f"""WITH {STATUS_HISTORY_CTE}, {ASSIGN_HISTORY_CTE}
 SELECT a.employee_id, count(DISTINCT a.order_id) AS open_orders
 FROM (SELECT * FROM assign_history WHERE valid_from_dttm <= {_AT} AND {_AT} <= valid_to_dttm) a
