@@ -21,7 +21,7 @@ from timberline.functions.fingerprint import row_hash
 from timberline.functions.timecols import ts_lit
 from timberline.operators import scd2
 from timberline.operators.ordered import min_over_later, time_bucket
-from timberline.plans.histories import HISTORY_COLUMNS
+from timberline.plans.histories import ASSIGN_HISTORY_CTE, HISTORY_COLUMNS, STATUS_HISTORY_CTE
 from timberline.session import ensure_utc, run_folder
 from timberline.sources import csv_exchange, staging, versioned
 from timberline.sources.tables import SCHEMAS
@@ -103,6 +103,59 @@ def stream_assign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history_job(spark, data_dir, "order_assign_cdc")
 
 
+# ---------------------------------------------------------------- current state of two streams
+
+
+def order_state_stream(
+    spark: SparkSession, sources: dict[str, str], target: str, max_files: int | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Keep each order's last status and last employee from both change logs (``sources``: path by table).
+
+    Both streams feed one aggregate, whose state Spark keeps in the checkpoint: for each order
+    the greatest row of either log by time and fingerprint.  So late and repeated rows change
+    nothing, in whatever order batches come.  Orders that a batch changes are written to
+    ``target/changes/batch=N``; ``read_order_state`` gives the current table.
+    """
+    ensure_utc(spark)
+    last = {}
+    for table, path in sources.items():
+        valid = source_stream(spark, path, table, max_files).filter(staging.is_valid())
+        staged = staging.stage_log(valid, staging.LOG_ATTRIBUTE[table])
+        deleted = (F.col("operation_type") == "D").alias("deleted_flg")
+        last[table] = staged.select("order_id", F.struct("update_dttm", "hash", staging.LOG_ATTRIBUTE[table], deleted).alias(table))
+    both = last["order_status_cdc"].unionByName(last["order_assign_cdc"], allowMissingColumns=True)
+    states = both.groupBy("order_id").agg(*[F.max(table).alias(table) for table in last])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        status, assigned = F.col("order_status_cdc"), F.col("order_assign_cdc")
+        batch.select(
+            "order_id", status["status_id"].alias("status_id"), status["update_dttm"].alias("status_since_dttm"), status["deleted_flg"].alias("deleted_flg"),
+            assigned["employee_id"].alias("employee_id"), assigned["update_dttm"].alias("assigned_since_dttm"),
+        ).write.mode("overwrite").parquet(f"{target}/changes/batch={batch_id}")
+
+    return _run(states, handle, f"{target}/checkpoint", available_now, output_mode="update")
+
+
+ORDER_STATE = "order_id long, status_id int, status_since_dttm timestamp, deleted_flg boolean, employee_id long, assigned_since_dttm timestamp"
+
+
+def read_order_state(spark: SparkSession, target: str) -> DataFrame:
+    """Each order as the latest batch that changed it left it."""
+    if not versioned.exists(spark, f"{target}/changes"):
+        return spark.createDataFrame([], ORDER_STATE)
+    changes = spark.read.schema(f"{ORDER_STATE}, batch long").parquet(f"{target}/changes")
+    columns = [c for c in changes.columns if c not in ("order_id", "batch")]
+    return changes.groupBy("order_id").agg(F.max(F.struct("batch", *columns)).alias("_s")).select("order_id", *[f"_s.{c}" for c in columns])
+
+
+def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status and responsible employee of every order, kept from both logs read as streams."""
+    target = run_folder(spark, "stream_order_state")
+    sources = {table: table_glob(data_dir, table) for table in ("order_status_cdc", "order_assign_cdc")}
+    order_state_stream(spark, sources, target).awaitTermination()
+    return read_order_state(spark, target)
+
+
 # ---------------------------------------------------------------- CSV staging
 
 
@@ -232,5 +285,13 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+STREAM_ORDER_STATE_SQL = f"""WITH {STATUS_HISTORY_CTE}, {ASSIGN_HISTORY_CTE}, s AS (
+    SELECT * FROM status_history QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY valid_from_dttm DESC, hash DESC) = 1
+), a AS (
+    SELECT * FROM assign_history QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY valid_from_dttm DESC, hash DESC) = 1
+)
+SELECT order_id, status_id, s.valid_from_dttm AS status_since_dttm, s.deleted_flg, employee_id, a.valid_from_dttm AS assigned_since_dttm
+FROM s FULL JOIN a USING (order_id)"""
+
 STREAM_EXPORT_COUNTS_SQL = """SELECT date_trunc('hour', exported_dttm) AS export_hour, operation_type, count(*) AS rows
 FROM order_status_cdc GROUP BY 1, 2"""
