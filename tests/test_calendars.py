@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from row_comparison import assert_same_rows, duck
+from row_comparison import assert_same_rows, duck, spark_rows
 from timberline.operators.calendars import date_dimension, days_between, fill_series
 from timberline.plans import calendars as C
 from timberline.plans import dimensions as D
@@ -21,6 +21,7 @@ CASES = [
     (C.month_end_quotes, C.MONTH_END_QUOTES_SQL),
     (D.counterparty_as_of, D.COUNTERPARTY_AS_OF_SQL),
     (D.half_open_continuity, D.HALF_OPEN_CONTINUITY_SQL),
+    (D.repair_counterparty_versions, D.REPAIR_COUNTERPARTY_VERSIONS_SQL),
 ]
 
 
@@ -92,3 +93,24 @@ def test_no_working_days_without_quotes(spark, tmp_path, sf_dir):
     spark.read.parquet(f"{sf_dir}/rate_quotes.parquet").limit(0).write.parquet(f"{tmp_path}/rate_quotes.parquet")
     assert C.working_day_calendar(spark, str(tmp_path)).count() == 0 and C.month_end_quotes(spark, str(tmp_path)).count() == 0
     assert C.working_day_calendar(spark, sf_dir, dt.date(2024, 1, 6), dt.date(2024, 1, 7)).count() == 0
+
+
+def test_repaired_chains_pass_the_check_and_stay_as_they_are(spark, odd_dir):
+    keys, columns = ["pk_field_1", "pk_field_2"], ("effective_from_date", "effective_to_date", "counterparty_name")
+    repaired = D.repair_counterparty_versions(spark, odd_dir)
+    assert D.half_open_violations(repaired, keys, tie="counterparty_name").count() == 0
+    assert spark_rows(D.rebuilt_chains(repaired, keys, *columns)) == spark_rows(repaired)
+
+
+def test_which_version_counts(spark):
+    # Made-up versions of one counterparty without a branch.
+    def d(year, day=1):
+        return dt.date(year, 1, day)
+
+    rows = [(d(2000), d(2001), "short"), (d(2000), d(2005), "b"), (d(2000), d(2005), "a"), (d(2010), dt.date(2999, 12, 31), "open"), (d(2010), None, None),
+            (None, d(2001), "x"), (d(2003), d(2003), "x"), (d(1899), d(2001), "x"), (dt.date(2999, 12, 31), None, "x")]
+    dim = spark.createDataFrame([("k", None, *r) for r in rows], "k string, branch string, start date, end date, name string")
+    dim = dim.withColumn("reason", D.unusable_reason("start", "end"))
+    assert dim.where("reason IS NOT NULL").count() == 4
+    found = D.rebuilt_chains(dim.where("reason IS NULL"), ["k", "branch"], "start", "end", "name").collect()
+    assert sorted(tuple(r)[2:] for r in found) == [(dt.date(1900, 1, 1), d(2010), "a"), (d(2010), dt.date(2999, 12, 31), None)]
