@@ -20,6 +20,7 @@ CASES = [
     (L.status_transition_counts, L.STATUS_TRANSITION_COUNTS_SQL),
     (L.status_dwell_times, L.STATUS_DWELL_TIMES_SQL),
     (L.history_compaction, L.HISTORY_COMPACTION_SQL),
+    (L.order_route_counts, L.ORDER_ROUTE_COUNTS_SQL),
     (L.sample_orders, L.SAMPLE_ORDERS_SQL),
     (L.capture_order_changes, L.CAPTURE_ORDER_CHANGES_SQL),
 ]

@@ -18,7 +18,7 @@ from timberline.functions.timecols import open_end, seconds_between, ts_lit, utc
 from timberline.operators import cdc
 from timberline.operators.ordered import RANGE, min_over_later, range_buckets, time_bucket, with_neighbours
 from timberline.plans.histories import (
-    _LOG_HASH, AS_OF, STATUS_DICT_GAP, STATUS_HISTORY_CTE, latest_snapshot, run_folder, status_history, write_counted,
+    _LOG_HASH, AS_OF, STATUS_DICT_GAP, STATUS_HISTORY_CTE, latest_snapshot, run_folder, staged_log, status_history, write_counted,
 )
 from timberline.session import ensure_utc
 from timberline.sources import staging
@@ -208,6 +208,30 @@ def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct routes of orders through the statuses, how many orders take each and how long they need.
+
+    Deletes repeat the old status and are no step of a route.  Only changes of status are
+    gathered for an order, as they are the result.
+    """
+    staged, _ = staged_log(spark, data_dir, "order_status_cdc")
+    rows = staged.groupBy("order_id", "hash").agg(*[F.first(c).alias(c) for c in ("status_id", "operation_type", "update_dttm")])
+    orders = rows.groupBy("order_id").agg(F.bool_or(F.col("operation_type") == "D").alias("deleted"))
+    order = ["update_dttm", "hash"]
+    live = with_neighbours(
+        range_buckets(rows.where("operation_type <> 'D'"), ["order_id"], order), ["order_id"], order, carry=["status_id"],
+        bucket=F.col(RANGE), next_prefix=None, prev_prefix="_p_", position="_pos",
+    )
+    changes = (F.col("_pos") == 1) | ~F.col("_p_status_id").eqNullSafe(F.col("status_id"))
+    steps = F.sort_array(F.collect_list(F.when(changes, F.struct(*order, "status_id"))))
+    seconds = F.unix_seconds(F.max("update_dttm")) - F.unix_seconds(F.min("update_dttm"))
+    routes = live.groupBy("order_id").agg(steps["status_id"].alias("route"), seconds.alias("seconds"))
+    route = F.coalesce("route", F.array().cast("array<int>")).alias("route")
+    return orders.join(routes, "order_id", "left").groupBy(route).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("deleted").alias("deleted_orders"), F.avg("seconds").alias("mean_seconds")
+    )
+
+
 def sample_orders(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 1) -> DataFrame:
     """A repeatable sample of ``n`` orders, with the rows of both logs that carry them written out."""
     status = _log(spark, data_dir, "order_status_cdc")
@@ -405,3 +429,16 @@ STATUS_REACHABILITY_SQL = """WITH RECURSIVE latest AS (
     SELECT w.a, e.b, w.steps + 1 FROM walk w JOIN edges e ON e.a = w.b WHERE w.steps < (SELECT count(*) FROM edges) + 1
 )
 SELECT a AS status_id, b AS reachable_id, CAST(min(steps) AS INTEGER) AS min_steps FROM walk GROUP BY a, b"""
+
+
+ORDER_ROUTE_COUNTS_SQL = f"""WITH {STATUS_HISTORY_CTE}, live AS (
+    SELECT *, row_number() OVER w = 1 OR lag(status_id) OVER w IS DISTINCT FROM status_id AS changes
+    FROM status_history WHERE NOT deleted_flg WINDOW w AS (PARTITION BY order_id ORDER BY valid_from_dttm, hash)
+), routes AS (
+    SELECT order_id, list(status_id ORDER BY valid_from_dttm, hash) FILTER (WHERE changes) AS route,
+           epoch(max(valid_from_dttm)) - epoch(min(valid_from_dttm)) AS seconds
+    FROM live GROUP BY order_id
+)
+SELECT coalesce(route, []) AS route, count(*) AS orders, count(*) FILTER (WHERE deleted) AS deleted_orders, avg(seconds) AS mean_seconds
+FROM (SELECT order_id, bool_or(deleted_flg) AS deleted FROM status_history GROUP BY order_id) LEFT JOIN routes USING (order_id)
+GROUP BY 1"""
