@@ -47,12 +47,17 @@ def histories(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     as the stored history tables a mart refresh reads; the marts use each of
     them several times.
     """
-    return {
-        "st": _prefixed(materialize(status_history(spark, data_dir), "status_history"), "st_"),
-        "asg": _prefixed(materialize(assign_history(spark, data_dir), "assign_history"), "asg_"),
-        "sd": _prefixed(materialize(status_dict_history(spark, data_dir), "status_dict_history"), "sd_"),
-        "ed": _prefixed(materialize(employee_history(spark, data_dir), "employee_history"), "ed_"),
+    builders = {
+        "status_history": status_history, "assign_history": assign_history,
+        "status_dict_history": status_dict_history, "employee_history": employee_history,
     }
+    return prefixed_histories({name: materialize(build(spark, data_dir), name) for name, build in builders.items()})
+
+
+def prefixed_histories(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Stored histories by table name, prefixed as the marts read them."""
+    prefixes = {"status_history": "st", "assign_history": "asg", "status_dict_history": "sd", "employee_history": "ed"}
+    return {prefix: _prefixed(stored[name], f"{prefix}_") for name, prefix in prefixes.items()}
 
 
 def _ov(a: str, b: str) -> Column:
@@ -480,8 +485,11 @@ def refresh_marts(spark: SparkSession, data_dir: str, at: dt.datetime = AS_OF) -
     the marts that depend on them read the written tables, as a materialized
     view would be shared.
     """
-    h = histories(spark, data_dir)
-    folder = run_folder(spark, "marts")
+    return write_marts(spark, histories(spark, data_dir), run_folder(spark, "marts"), at)
+
+
+def write_marts(spark: SparkSession, h: dict[str, DataFrame], folder: str, at: dt.datetime = AS_OF) -> DataFrame:
+    """Replace the eight marts under ``folder`` from stored histories, named and prefixed as by ``histories``."""
 
     def put(name: str, df: DataFrame) -> tuple[DataFrame, int]:
         n = write_counted(df, f"{folder}/{name}")
