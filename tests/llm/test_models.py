@@ -156,3 +156,11 @@ def test_neighbours_equal_brute_force_with_odd_vectors(spark):
         assert len(got) == 5
         hits += len(set(want) & set(got))
     assert hits >= 0.9 * 35 and {r.query_id for r in found} == set(range(0, 340, 50))
+
+
+def test_queries_for_every_shard_are_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 20)
+    rows = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    found = nearest.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), 5, Scratch(spark, "t"))
+    assert len(found.collect()) == 20
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

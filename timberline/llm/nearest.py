@@ -172,7 +172,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, scratch:
             for row in (r for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
                 yield pa.RecordBatch.from_pylist(_search_shard(row, k), FOUND)
 
-    visits = packs.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(graphs, ["size", "shard"])
+    # A pack goes to every shard, which Spark's estimate of its size leaves out: unhinted, all visits may be broadcast.
+    visits = packs.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(graphs.hint("merge"), ["size", "shard"])
     found = visits.mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
