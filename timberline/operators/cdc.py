@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timberline.operators.ordered import RANGE, range_buckets, with_neighbours
+from timberline.operators.ordered import frequent_keys, neighbours
 
 
 def capture_changes(before: DataFrame, after: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
@@ -88,11 +88,11 @@ def version_steps(
     value: str,
     at: str = "valid_from_dttm",
     tie: str = "hash",
+    frequent: list | None = None,
 ) -> DataFrame:
     """Consecutive versions of a key as steps ``(key, from_{value}, to_{value}, changed_dttm)``."""
-    linked = with_neighbours(
-        range_buckets(versions, [key], [at, tie]), [key], [at, tie], carry=[value, at], bucket=F.col(RANGE), next_prefix="_n_", has_next="_has_next",
-    )
+    frequent = frequent_keys(versions, key) if frequent is None else frequent
+    linked = neighbours(versions, key, [at, tie], [value, at], frequent, next_prefix="_n_", has_next="_has_next")
     return linked.filter(F.col("_has_next")).select(
         F.col(key),
         F.col(value).alias(f"from_{value}"),
