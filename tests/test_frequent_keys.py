@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from timberline.operators import ordered
 from timberline.operators.daily import covered_days
-from timberline.operators.scd2 import versions_from_log
+from timberline.operators.scd2 import merged_log, versions_from_log
 from timberline.operators.temporal import bucketed_overlap_join
 
 
@@ -28,6 +29,19 @@ def test_history_is_the_same_for_frequent_orders_and_takes_one_shuffle(spark):
     assert plan.count("Exchange ") == 1
 
 
+def test_a_task_orders_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 20)
+    assert versions_from_log(_staged(spark), "order_id", ["status_id"], frequent=[]).rdd.getNumPartitions() == 20
+
+
+def test_a_merge_takes_one_shuffle_of_each_row(spark):
+    history = versions_from_log(_staged(spark).where("order_id < 9"), "order_id", ["status_id"], frequent=[])
+    merged = merged_log(history, _staged(spark), "order_id", ["status_id"], frequent=[])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2  # one of them builds the history
+    whole = versions_from_log(_staged(spark), "order_id", ["status_id"], frequent=[])
+    assert sorted(map(str, merged.drop("old_valid_to_dttm").collect())) == sorted(map(str, whole.collect()))
+
+
 def test_overlaps_are_the_same_for_frequent_orders(spark):
     history = versions_from_log(_staged(spark), "order_id", ["status_id"], frequent=[])
     left, right = [history.select(*[F.col(c).alias(p + c) for c in ("order_id", "hash", "valid_from_dttm", "valid_to_dttm")]) for p in "ab"]

@@ -21,7 +21,7 @@ from timberline.functions.fingerprint import row_hash
 from timberline.functions.timecols import ts_lit
 from timberline.operators import scd2
 from timberline.operators.ordered import min_over_later, time_bucket
-from timberline.plans.histories import ASSIGN_HISTORY_CTE, HISTORY_COLUMNS, STATUS_HISTORY_CTE
+from timberline.plans.histories import ASSIGN_HISTORY_CTE, STATUS_HISTORY_CTE, write_merged
 from timberline.session import ensure_utc, run_folder
 from timberline.sources import csv_exchange, staging, versioned
 from timberline.sources.tables import SCHEMAS
@@ -75,12 +75,10 @@ def history_stream(
         quarantine.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
         staged = staging.stage_log(valid, attr, "src_db", ts_lit(batch_time))
         current = versioned.read_before_batch(batch.sparkSession, hdir, schema, f"{target}/started/batch={batch_id}")
-        merged, _ = scd2.merge_log_increment(current, staged, "order_id", [attr])
-        path = versioned.write_version(merged.select(*HISTORY_COLUMNS[table]), hdir)
-        written = batch.sparkSession.read.schema(schema).parquet(path)
-        scd2.log_merge_counters(current, written).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite"
-        ).parquet(f"{target}/merge_counters/batch={batch_id}")
+        _, counts = write_merged(current, staged, table, hdir, staging.hashed_columns(attr))
+        counters = [(*[counts[c] for c in scd2.COUNTERS], batch_id)]
+        columns = ", ".join(f"{c} long" for c in scd2.COUNTERS) + ", batch_id int"
+        batch.sparkSession.createDataFrame(counters, columns).write.mode("overwrite").parquet(f"{target}/merge_counters/batch={batch_id}")
 
     return _run(source_stream(spark, source, table, max_files), handle, f"{target}/checkpoint", available_now)
 
