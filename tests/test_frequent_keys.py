@@ -10,6 +10,7 @@ from timberline.operators import ordered
 from timberline.operators.daily import covered_days
 from timberline.operators.scd2 import merged_log, versions_from_log
 from timberline.operators.temporal import bucketed_overlap_join
+from timberline.plans.marts import build_daily_order_stats, build_daily_staff_stats
 
 
 def _staged(spark):
@@ -57,3 +58,13 @@ def test_covered_days_count_once(spark):
     rows = [(1, day[0], day[3]), (1, day[2], day[2]), (1, day[3], day[5]), (1, day[8], day[7]), (2, day[1], day[1])]
     spans = covered_days(spark.createDataFrame(rows, "k int, first date, last date"), ["k"]).collect()
     assert sorted((s.k, (s.past - s.first).days) for s in spans) == [(1, 2), (1, 4), (2, 1)]
+
+
+def test_daily_statistics_need_no_sort_of_the_base(spark):
+    base = spark.range(1).select(
+        F.lit(20240101).alias("date_id"), "id", *[F.col("id").alias(c) for c in ("order_id", "status_id", "employee_id", "age_num")], F.lit(True).alias("sex_flg"),
+        *[F.timestamp_seconds("id").alias(c) for c in ("valid_from_dttm", "valid_to_dttm")],
+        *[F.col("id").cast("string").alias(f"most_{c}") for c in ("active_sts", "freq_sts_nm", "freq_start_int", "freq_end_int", "active_age_group", "active_emp")],
+    )
+    for build in (build_daily_order_stats, build_daily_staff_stats):
+        assert "SortAggregate" not in build(base)._jdf.queryExecution().executedPlan().toString()
